@@ -203,3 +203,27 @@ def version_gaps(feed: DataFrame) -> DataFrame:
 
 
 CHANGE_TYPE_ORDER = {name: i for i, name in enumerate(CHANGE_TYPES)}
+
+
+def deciding_rows(feed: DataFrame) -> DataFrame:
+    """Per non-NULL key, its insert, post-image or delete row of largest version (a new
+    image beats a delete of the same version), with the change type and commit time."""
+    return _deciding_row(_state_rows(feed))
+
+
+def clean_feed(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw feed rows into clean changes and quarantined rows with a ``reason``.
+
+    Invalid: an unknown change type (exact, case-sensitive), a NULL version or commit
+    time, or a NULL key on a pre-image, post-image or delete. Valid copies of one change
+    keep the earliest arrival.
+    """
+    t = F.col("_change_type")
+    reason = (F.when(t.isNull() | ~t.isin(*CHANGE_TYPES), "bad_change_type")
+               .when(F.col("_commit_version").isNull(), "null_version")
+               .when(F.col("_commit_timestamp").isNull(), "null_commit_timestamp")
+               .when(F.col(KEY).isNull() & t.isin("update_preimage", "update_postimage", "delete"), "null_key"))
+    tagged = raw.withColumn("reason", reason)
+    quarantine = tagged.where(F.col("reason").isNotNull())
+    clean = dedupe_changes(tagged.where(F.col("reason").isNull()).drop("reason"))
+    return clean, quarantine

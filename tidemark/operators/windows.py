@@ -52,6 +52,29 @@ def position_and_next(df: DataFrame, key: str, order: list[str], value: str,
                .drop(blk, "_lpos", "_lnext", "_boff", "_bnext"))
 
 
+def previous_source_value(df: DataFrame, key: str, order: list[str], value: str, is_source: str,
+                          out: str, block_of: str, block_width: int = 1024) -> DataFrame:
+    """Add ``out`` = ``value`` of the latest earlier row (by ``order``) of the same key
+    whose ``is_source`` flag is true; NULL when there is none.
+
+    Same blocking as ``position_and_next``: a forward fill inside each block of
+    consecutive ``block_of`` values, and each block's last source value carried forward
+    over the (small) per-block table.
+    """
+    blk = "_blk"
+    rows = df.withColumn(blk, F.floor(F.col(block_of) / F.lit(block_width)))
+    src = F.when(F.col(is_source), F.col(value))
+    w_in = Window.partitionBy(key, blk).orderBy(*order).rowsBetween(*_ALL_BEFORE)
+    rows = rows.withColumn("_lprev", F.last(src, ignorenulls=True).over(w_in))
+    last_src = F.max(F.when(F.col(is_source), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
+    blocks = rows.groupBy(key, blk).agg(last_src.alias("_blast"))
+    w_blk = Window.partitionBy(key).orderBy(blk).rowsBetween(*_ALL_BEFORE)
+    blocks = blocks.select(key, blk, F.last(F.col("_blast._v"), ignorenulls=True).over(w_blk).alias("_bprev"))
+    out_df = rows.join(blocks, on=[key, blk], how="inner")
+    return (out_df.withColumn(out, F.when(F.col("_lprev").isNotNull(), F.col("_lprev")).otherwise(F.col("_bprev")))
+                  .drop(blk, "_lprev", "_bprev"))
+
+
 def quantile_bounds(df: DataFrame, column: str, buckets: int, rel_error: float = 0.001) -> list[float]:
     """Approximate quantile cut points of a numeric column (at most ``buckets - 1``).
 

@@ -69,7 +69,11 @@ def append_version(changes: DataFrame, feed_path: str) -> None:
     Each call writes whole versions in one job; a version folder becomes visible to
     readers with the committed job, never half-written.
     """
-    changes.write.mode("append").partitionBy("_commit_version").parquet(feed_path)
+    # Range partitioning on (version, key) puts each small version in one task (one file
+    # per version) while a very large version, such as an initial load, is split across
+    # several tasks instead of landing in one.
+    ordered = changes.repartitionByRange("_commit_version", "core_feature_id")
+    ordered.write.mode("append").partitionBy("_commit_version").parquet(feed_path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
