@@ -26,7 +26,9 @@ _RANK_SQL = ("CASE outcome WHEN 'updated' THEN 0 WHEN 'no_update' THEN 1 WHEN 'e
 _GATED_SQL = f"""
 t AS (SELECT *, {_TEXT_SQL} AS response_text FROM raw_responses),
 g AS (SELECT *, {_OUTCOME_SQL} AS outcome FROM t)"""
-_CHOSEN_SQL = _GATED_SQL + f""",
+# Common table expressions ending in ``c``: gated answers with their rank (rn = 1 is
+# the chosen answer per key and run).
+CHOSEN_SQL = _GATED_SQL + f""",
 c AS (SELECT *, row_number() OVER (PARTITION BY core_feature_id, run_id ORDER BY responded_at DESC, {_RANK_SQL},
                                    response_text NULLS LAST, error NULLS LAST) AS rn
       FROM g WHERE core_feature_id IS NOT NULL)"""
@@ -70,7 +72,7 @@ def choose_answer_per_key(spark: SparkSession, root: str) -> DataFrame:
         KEY, "run_id", "response_text", "error", "responded_at", "outcome")
 
 
-CHOOSE_ANSWER_PER_KEY_SQL = f"""WITH {_CHOSEN_SQL}
+CHOOSE_ANSWER_PER_KEY_SQL = f"""WITH {CHOSEN_SQL}
 SELECT core_feature_id, run_id, response_text, error, responded_at, outcome FROM c WHERE rn = 1
 """
 
@@ -85,7 +87,7 @@ def run_status(spark: SparkSession, root: str, run_id: int = 366) -> DataFrame:
     return enrich.run_status(_chosen_for_run(spark, root, run_id))
 
 
-RUN_STATUS_SQL = f"""WITH {_CHOSEN_SQL}
+RUN_STATUS_SQL = f"""WITH {CHOSEN_SQL}
 SELECT core_feature_id, true AS processed, outcome = 'updated' AS updated, responded_at AS timestamp, outcome
 FROM c WHERE rn = 1 AND run_id = 366
 """
