@@ -181,3 +181,52 @@ def valid_at(history: DataFrame, at: Column) -> DataFrame:
 
 def empty_history(spark) -> DataFrame:
     return spark.createDataFrame([], HISTORY)
+
+
+def check_history(history: DataFrame) -> DataFrame:
+    """Every violation of the history invariants as (rule, key, rows); NULL keys form one
+    group. Rules: null_key, no_current, many_current, flag_mismatch, end_before_start,
+    broken_chain (a closed row whose end is no start of a later row of its key, rows
+    ordered by start then surrogate key) and surrogate_reused (a surrogate key on
+    rows that are not exact repeats)."""
+    k = F.col(KEY)
+    cur = F.col("is_current") == F.lit(True)
+    end, start = F.col("effective_end_date"), F.col("effective_start_date")
+    flag_bad = ~F.coalesce(F.col("is_current") == end.isNull(), F.lit(False))
+    per_key = history.groupBy(KEY).agg(
+        F.count(F.lit(1)).alias("_all"),
+        F.count(F.when(cur, 1)).alias("_cur"),
+        F.count(F.when(flag_bad, 1)).alias("_flag"),
+        F.count(F.when(end < start, 1)).alias("_ebs"))
+
+    def rule(name: str, where, rows) -> DataFrame:
+        return per_key.where(where).select(F.lit(name).alias("rule"), KEY, rows.cast("long").alias("rows"))
+
+    parts = [
+        rule("null_key", k.isNull(), F.col("_all")),
+        rule("no_current", F.col("_cur") == 0, F.col("_all")),
+        rule("many_current", F.col("_cur") > 1, F.col("_cur")),
+        rule("flag_mismatch", F.col("_flag") > 0, F.col("_flag")),
+        rule("end_before_start", F.col("_ebs") > 0, F.col("_ebs")),
+    ]
+    starts = history.groupBy(KEY, "effective_start_date").agg(F.max("surrogate_key").alias("_max_sk"))
+    starts = starts.select(F.col(KEY).alias("_k"), F.col("effective_start_date").alias("_s"), "_max_sk")
+    closed = history.where(end.isNotNull())
+    joined = closed.join(starts, closed[KEY].eqNullSafe(starts["_k"]) & (closed["effective_end_date"] == starts["_s"]),
+                         "left")
+    # Rows are ordered by start (NULL last) then surrogate key, so a closed row with an
+    # unknown start has only NULL-start rows after it and can never be continued.
+    later = F.coalesce(F.col("_s").isNotNull() & ((F.col("effective_end_date") > F.col("effective_start_date"))
+                                                  | ((F.col("effective_end_date") == F.col("effective_start_date"))
+                                                     & (F.col("_max_sk") > F.col("surrogate_key")))),
+                       F.lit(False))
+    broken = (joined.where(~later).groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
+                    .select(F.lit("broken_chain").alias("rule"), KEY, "rows"))
+    reused = (history.groupBy("surrogate_key").agg(F.count_distinct(F.struct(*HISTORY_COLUMNS)).alias("_d"))
+                     .where(F.col("_d") > 1).select("surrogate_key"))
+    reused_rows = (history.join(reused, "surrogate_key").groupBy(KEY).agg(F.count(F.lit(1)).alias("rows"))
+                          .select(F.lit("surrogate_reused").alias("rule"), KEY, "rows"))
+    out = parts[0]
+    for p in parts[1:] + [broken, reused_rows]:
+        out = out.unionByName(p)
+    return out

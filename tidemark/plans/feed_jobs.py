@@ -494,7 +494,8 @@ def approx_distinct_keys_per_day(spark: SparkSession, root: str, rsd: float = 0.
                 .agg(F.approx_count_distinct(KEY, rsd).cast("double").alias("keys_estimate")))
 
 
-APPROX_DISTINCT_KEYS_PER_DAY_SQL = """
+# Exact distinct changed keys per day, the figure the estimate approximates.
+EXACT_DISTINCT_KEYS_PER_DAY_SQL = """
 SELECT CAST(_commit_timestamp AS DATE) AS day, CAST(count(DISTINCT core_feature_id) AS DOUBLE) AS keys_estimate
 FROM change_feed WHERE _change_type IN ('insert', 'update_postimage', 'delete') GROUP BY 1
 """

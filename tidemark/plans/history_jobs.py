@@ -317,3 +317,38 @@ SELECT CASE WHEN history_rows = 0 THEN 'initial' WHEN pending_changes > 0 THEN '
 FROM h, p
 """
 
+
+
+def validate_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every violation of the history's invariants, by rule and key."""
+    return scd2.check_history(read_table(spark, root, "feature_history"))
+
+
+VALIDATE_HISTORY_SQL = """
+WITH k AS (
+  SELECT core_feature_id, count(*) AS n, count(*) FILTER (WHERE is_current) AS cur,
+         count(*) FILTER (WHERE is_current IS DISTINCT FROM (effective_end_date IS NULL)) AS flag,
+         count(*) FILTER (WHERE effective_end_date < effective_start_date) AS ebs
+  FROM feature_history GROUP BY core_feature_id),
+s AS (SELECT core_feature_id, effective_start_date, max(surrogate_key) AS max_sk
+      FROM feature_history GROUP BY 1, 2),
+b AS (
+  SELECT h.core_feature_id, count(*) AS rows FROM feature_history h
+  LEFT JOIN s ON h.core_feature_id IS NOT DISTINCT FROM s.core_feature_id
+             AND h.effective_end_date = s.effective_start_date
+  WHERE h.effective_end_date IS NOT NULL
+    AND NOT coalesce(s.effective_start_date IS NOT NULL
+                     AND (h.effective_end_date > h.effective_start_date
+                          OR (h.effective_end_date = h.effective_start_date AND s.max_sk > h.surrogate_key)), false)
+  GROUP BY 1),
+r AS (SELECT surrogate_key FROM (SELECT DISTINCT * FROM feature_history) GROUP BY 1 HAVING count(*) > 1),
+u AS (SELECT core_feature_id, count(*) AS rows FROM feature_history WHERE surrogate_key IN (SELECT * FROM r)
+      GROUP BY 1)
+SELECT 'null_key' AS rule, core_feature_id, n AS rows FROM k WHERE core_feature_id IS NULL
+UNION ALL SELECT 'no_current', core_feature_id, n FROM k WHERE cur = 0
+UNION ALL SELECT 'many_current', core_feature_id, cur FROM k WHERE cur > 1
+UNION ALL SELECT 'flag_mismatch', core_feature_id, flag FROM k WHERE flag > 0
+UNION ALL SELECT 'end_before_start', core_feature_id, ebs FROM k WHERE ebs > 0
+UNION ALL SELECT 'broken_chain', core_feature_id, rows FROM b
+UNION ALL SELECT 'surrogate_reused', core_feature_id, rows FROM u
+"""

@@ -19,7 +19,7 @@ from __future__ import annotations
 from typing import Callable, NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import enrich, scd2
@@ -134,29 +134,24 @@ def refresh_backlog(spark: SparkSession, root: str) -> DataFrame:
 def replay_history(feed: DataFrame, runs: DataFrame, leftover_step: int = 2**62) -> DataFrame:
     """The history the scheduled job builds by applying the feed one run at a time.
 
-    Each version belongs to the first run whose attempt range holds it (versions in no
-    range are applied last). Applying step by step with the version cursor keeps a row
-    only if its version is above every version applied by earlier steps; the cursor of
-    each step is a running maximum over one row per run. The surviving rows are then in
-    strictly increasing version order across steps, so chaining and numbering by
-    version give exactly the step-by-step result in one plan. ``applied_run`` records
-    the step that added each row.
+    Each version belongs to the first run whose attempt range holds it; versions in no
+    range form a final step. Runs commit increasing versions, so applying them in run
+    order is applying them in version order, and a late version of the final step is
+    placed in version order too (the rows it ends are corrected, as in the streaming
+    upkeep). The result is therefore one chaining and numbering by version, computed in
+    one plan; ``applied_run`` records the step that added each row.
     """
     ranged = runs.where(F.col("first_version").isNotNull() & F.col("last_version").isNotNull())
     version_run = (ranged.select("run_id", F.explode(F.sequence("first_version", "last_version"))
                                  .alias("_commit_version"))
                          .groupBy("_commit_version").agg(F.min("run_id").alias("applied_run")))
-    images = scd2.pending_images(feed, None).join(version_run, "_commit_version", "left")
-    images = images.withColumn("applied_run", F.coalesce("applied_run", F.lit(leftover_step).cast("long")))
-    steps = images.groupBy("applied_run").agg(F.max("_commit_version").alias("_step_max"))
-    before = Window.orderBy("applied_run").rowsBetween(Window.unboundedPreceding, -1)
-    steps = steps.select("applied_run", F.max("_step_max").over(before).alias("_cursor"))
-    kept = (images.join(steps, "applied_run")
-                  .where(F.col("_cursor").isNull() | (F.col("_commit_version") > F.col("_cursor")))
-                  .drop("_cursor"))
-    step_of = kept.select(KEY, "_commit_version", "applied_run").distinct()
-    rows = scd2.new_history_rows(kept.drop("applied_run"), 0)
-    return rows.join(step_of, [KEY, "_commit_version"], "left").select(*HISTORY_COLUMNS, "applied_run")
+    images = scd2.pending_images(feed, None)
+    step_of = (images.select("_commit_version").distinct()
+                     .join(version_run, "_commit_version", "left")
+                     .select("_commit_version",
+                             F.coalesce("applied_run", F.lit(leftover_step).cast("long")).alias("applied_run")))
+    rows = scd2.new_history_rows(images, 0)
+    return rows.join(step_of, "_commit_version", "left").select(*HISTORY_COLUMNS, "applied_run")
 
 
 def replay_feed_by_run(spark: SparkSession, root: str) -> DataFrame:
