@@ -98,13 +98,13 @@ def test_update_where_reads_the_old_row_and_skips_null_conditions(spark):
 
 def test_render_prompts_writes_values_exactly_and_nulls_as_empty(spark):
     table = spark.createDataFrame([
-        (1, "M x", "M C", "C", "f \"q\" \\", None, datetime(2025, 1, 2, 3, 4, 5)),
+        (1, "M\u00a0x", "M C", "C", "f \"q\" \\", None, datetime(2025, 1, 2, 3, 4, 5)),
         (None, "M", "M C", "C", "f", "n", None),
     ], FEATURES)
     rows = enrich.render_prompts(table).collect()
     assert len(rows) == 1
     prompt = rows[0].prompt
-    assert "f \"q\" \\" in prompt and "M x" in prompt and "2025-01-02 03:04:05" in prompt
+    assert "f \"q\" \\" in prompt and "M\u00a0x" in prompt and "2025-01-02 03:04:05" in prompt
     assert "None" not in prompt and "null" not in prompt
     assert "No new updates found." in prompt
 
