@@ -117,14 +117,20 @@ def unique_rows(df: DataFrame, key: str = KEY) -> tuple[DataFrame, DataFrame]:
     """Split a snapshot into rows with a unique non-NULL key and rejected rows.
 
     Exact repeats count once. Rejected rows carry ``reason`` (``null_key`` or
-    ``repeated_key``: the key is held by several distinct rows).
+    ``repeated_key``: the key is held by several distinct rows). Distinct rows are
+    counted per key with an aggregate that also keeps the row itself, so accepted rows
+    need no join and a key with many rows is reduced map-side; only rejected keys are
+    joined back to recover their rows.
     """
+    values = [c for c in df.columns if c != key]
     distinct = df.distinct()
-    counted = distinct.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(key)))
-    good = counted.where(F.col(key).isNotNull() & (F.col("_rows") == 1)).drop("_rows")
-    bad = (counted.where(F.col(key).isNull() | (F.col("_rows") > 1))
-                  .withColumn("reason", F.when(F.col(key).isNull(), "null_key").otherwise("repeated_key"))
-                  .drop("_rows"))
+    per_key = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
+                                        F.max(F.struct(*values)).alias("_row"))
+    good = (per_key.where(F.col(key).isNotNull() & (F.col("_rows") == 1))
+                   .select(key, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*df.columns))
+    bad_keys = per_key.where(F.col(key).isNull() | (F.col("_rows") > 1)).select(F.col(key).alias("_bad_key"))
+    bad = (distinct.join(bad_keys, distinct[key].eqNullSafe(bad_keys["_bad_key"]), "inner").drop("_bad_key")
+                   .withColumn("reason", F.when(F.col(key).isNull(), "null_key").otherwise("repeated_key")))
     return good, bad
 
 

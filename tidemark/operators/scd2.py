@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.feed import unique_rows
 from tidemark.operators.windows import dense_numbers, position_and_next
+from tidemark.session import cut_lineage
 from tidemark.sources.schemas import (CHANGE_IDENTITY, FEATURE_COLUMNS, HISTORY, HISTORY_COLUMNS, KEY,
                                       NEW_IMAGE_TYPES, VALUE_COLUMNS)
 
@@ -91,13 +92,14 @@ def chain_versions(images: DataFrame, block_width: int = 1024) -> DataFrame:
 
 
 def new_history_rows(images: DataFrame, surrogate_offset: int, key_buckets: int = 32,
-                     block_width: int = 1024, bounds_source: DataFrame | None = None) -> DataFrame:
+                     block_width: int = 1024) -> DataFrame:
     """History rows for pending images: chained intervals plus surrogate keys
-    ``offset + rank`` by (version, key), dense and independent of partitioning."""
-    chained = chain_versions(images, block_width).drop("seq")
+    ``offset + rank`` by (version, key), dense and independent of partitioning. The
+    chained rows are checkpointed because numbering reads them twice (block counts and
+    rows)."""
+    chained = cut_lineage(chain_versions(images, block_width).drop("seq"), "chained-versions")
     numbered = dense_numbers(chained, minor=KEY, out="surrogate_key", major="_commit_version",
-                             tiebreak=VALUE_COLUMNS, offset=surrogate_offset, buckets=key_buckets,
-                             bounds_source=bounds_source)
+                             tiebreak=VALUE_COLUMNS, offset=surrogate_offset, buckets=key_buckets)
     return numbered.select(*HISTORY_COLUMNS)
 
 
@@ -126,25 +128,21 @@ def apply_changes(history: DataFrame, feed: DataFrame, key_buckets: int = 32,
     new versions, as one DataFrame to be written once.
 
     Unseen means a version above the history's largest ``_commit_version``; with no
-    unseen images the output equals the input.
+    unseen images the output equals the input. The de-duplicated unseen images are
+    checkpointed once, since closing, chaining and numbering all read them.
     """
     marks = read_marks(history)
-    images = pending_images(feed, marks.last_version)
-    bounds = feed.where(F.col("_change_type").isin(*NEW_IMAGE_TYPES) & F.col(KEY).isNotNull())
-    if marks.last_version is not None:
-        bounds = bounds.where(F.col("_commit_version") > F.lit(marks.last_version))
+    images = cut_lineage(pending_images(feed, marks.last_version), "pending-images")
     firsts = first_change_per_key(images)
     kept = close_rows(history.select(*HISTORY_COLUMNS), firsts)
-    added = new_history_rows(images, marks.max_surrogate_key, key_buckets, block_width,
-                             bounds_source=bounds.select(KEY))
+    added = new_history_rows(images, marks.max_surrogate_key, key_buckets, block_width)
     return kept.unionByName(added)
 
 
 def full_rebuild(feed: DataFrame, key_buckets: int = 32, block_width: int = 1024) -> DataFrame:
     """The whole history from the complete feed, ignoring any existing history."""
-    images = pending_images(feed, None)
-    bounds = feed.where(F.col("_change_type").isin(*NEW_IMAGE_TYPES) & F.col(KEY).isNotNull()).select(KEY)
-    return new_history_rows(images, 0, key_buckets, block_width, bounds_source=bounds)
+    images = cut_lineage(pending_images(feed, None), "pending-images")
+    return new_history_rows(images, 0, key_buckets, block_width)
 
 
 class InitialLoad(NamedTuple):

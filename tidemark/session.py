@@ -62,3 +62,14 @@ def materialize(spark: SparkSession, df: DataFrame, name: str,
     write_once(df, path, partition_by)
     back = spark.read.parquet(path)
     return back.select(*[back[f.name].cast(f.dataType).alias(f.name) for f in df.schema.fields])
+
+
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Store ``df`` once in a new folder under the shared checkpoint root and read it back.
+
+    Used when one intermediate result feeds several branches of a plan: the branches read
+    the stored files instead of recomputing (and rescanning) the input, and a lost
+    executor does not force a recomputation from the source. A Parquet write computes
+    the data once, where an RDD checkpoint of an uncached DataFrame computes it twice.
+    """
+    return materialize(df.sparkSession, df, name)
