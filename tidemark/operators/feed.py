@@ -181,8 +181,10 @@ def late_rows(feed: DataFrame) -> DataFrame:
                 .where(F.col("_later_first") < F.col("arrived_at"))
                 .withColumn("_day", utc_date("arrived_at")))
     firsts = per_version.select("_commit_version", "_first", utc_date("_first").alias("_day"))
-    by_day = firsts.groupBy("_day").agg(F.max("_commit_version").alias("_day_max"))
-    by_day = by_day.select("_day", F.max("_day_max").over(
+    day_max = firsts.groupBy("_day").agg(F.max("_commit_version").alias("_day_max"))
+    days = (late.select("_day").unionByName(day_max.select("_day")).distinct()
+                .join(day_max, "_day", "left"))
+    by_day = days.select("_day", F.max("_day_max").over(
         Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_day"))
     same_day = (late.select("_day", "arrived_at").distinct()
                     .join(firsts.withColumnRenamed("_commit_version", "_v"), "_day")
