@@ -71,6 +71,18 @@ def with_text_and_outcome(answers: DataFrame, skip_unchanged_against: Column | N
     return out.withColumn("outcome", gate.outcome("error", "response_text", stored=skip_unchanged_against))
 
 
+def extract_text(raw: DataFrame) -> DataFrame:
+    """Each answer's text: the first block whose text is not NULL (NULL if none)."""
+    return raw.select(KEY, "run_id", gate.first_text("content").alias("response_text"), "error", "responded_at")
+
+
+def classify_responses(raw: DataFrame, skip_unchanged_against: Column | None = None) -> DataFrame:
+    """The gate outcome of every answer; with ``skip_unchanged_against`` (the stored news,
+    joined by the caller) an answer repeating it is ``no_update``."""
+    gated = with_text_and_outcome(raw, skip_unchanged_against)
+    return gated.select(KEY, "run_id", "responded_at", "response_text", "outcome")
+
+
 def choose_answers(answers: DataFrame, by: list[str]) -> DataFrame:
     """One answer per group: latest ``responded_at``, then outcome order (updated,
     no_update, empty, error), then the smallest text with NULL last.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import gate
 from tidemark.functions.text import with_folded
 from tidemark.functions.timeutil import utc_ts
-from tidemark.operators import enrich
+from tidemark.operators import enrich, reports
 from tidemark.operators.updates import apply_updates as apply_keyed_updates
 from tidemark.operators.updates import update_where as update_rows
 from tidemark.session import materialize, new_location
@@ -40,8 +40,7 @@ def _answers(spark: SparkSession, root: str) -> DataFrame:
 
 def extract_response_text(spark: SparkSession, root: str) -> DataFrame:
     """Each raw answer's text: the first content block whose text is not NULL."""
-    raw = read_table(spark, root, "raw_responses")
-    return raw.select(KEY, "run_id", gate.first_text("content").alias("response_text"), "error", "responded_at")
+    return enrich.extract_text(read_table(spark, root, "raw_responses"))
 
 
 EXTRACT_RESPONSE_TEXT_SQL = f"""
@@ -59,7 +58,7 @@ FAILED_CALLS_SQL = "SELECT core_feature_id, run_id, error, responded_at FROM raw
 
 def classify_responses(spark: SparkSession, root: str) -> DataFrame:
     """The gate outcome of every answer."""
-    return _answers(spark, root).select(KEY, "run_id", "responded_at", "response_text", "outcome")
+    return enrich.classify_responses(read_table(spark, root, "raw_responses"))
 
 
 CLASSIFY_RESPONSES_SQL = f"WITH {_GATED_SQL}\nSELECT core_feature_id, run_id, responded_at, response_text, outcome FROM g"
@@ -153,9 +152,8 @@ FROM features
 def lookup_rows(spark: SparkSession, root: str, run_id: int = 366) -> DataFrame:
     """Full feature rows for the keys answered in a run (a semi-join on the key set)."""
     features = read_table(spark, root, "features")
-    keys = (read_table(spark, root, "raw_responses").where(F.col("run_id") == F.lit(run_id))
-            .select(KEY).where(F.col(KEY).isNotNull()).distinct())
-    return features.join(keys, KEY, "left_semi")
+    keys = read_table(spark, root, "raw_responses").where(F.col("run_id") == F.lit(run_id)).select(KEY)
+    return reports.lookup_rows(features, keys)
 
 
 LOOKUP_ROWS_SQL = """

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tidemark.functions.text import jaccard, with_folded, word_set
 from tidemark.functions.timeutil import utc_date, utc_ts
 from tidemark.operators import feed as ops
+from tidemark.operators import reports
 from tidemark.operators.windows import previous_source_value
 from tidemark.session import materialize, new_location
-from tidemark.sources.schemas import (CHANGE_COLUMNS, CHANGE_IDENTITY, CHANGE_TYPES, FEATURE_COLUMNS, KEY,
-                                      VALUE_COLUMNS)
-from tidemark.sources.tables import append_version, read_path, read_table
+from tidemark.sources.schemas import CHANGE_COLUMNS, CHANGE_TYPES, FEATURE_COLUMNS, KEY, VALUE_COLUMNS
 from tidemark.sources.schemas import CHANGE_FEED
+from tidemark.sources.tables import append_version, read_path, read_table
 
 _IDENTITY_SQL = ("core_feature_id, car_manufacturer, car_name, car_model, core_feature, core_feature_news, "
                  "news_updated, _change_type, _commit_version, _commit_timestamp")
@@ -245,9 +245,7 @@ def preview_changes(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
                            F.lit(len(CHANGE_TYPES) + 1))
     order = [F.col("_commit_version").asc(), F.col(KEY).asc_nulls_first(), type_rank.asc(),
              F.col("arrived_at").asc(), F.col("core_feature_news").asc_nulls_first()]
-    top = feed.orderBy(*order).limit(n)
-    pos = F.row_number().over(Window.orderBy(*order)).alias("pos")
-    return top.select(pos.cast("int").alias("pos"), *CHANGE_COLUMNS)
+    return reports.preview_rows(feed.select(*CHANGE_COLUMNS), order, n)
 
 
 PREVIEW_CHANGES_SQL = """

@@ -12,15 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.timeutil import utc_ts
-from tidemark.operators import scd2
+from tidemark.operators import reports, scd2
 from tidemark.operators.feed import max_version
 from tidemark.session import materialize
 from tidemark.sources.schemas import KEY
 from tidemark.sources.tables import read_table
 
-# Columns shown when history rows are listed for people.
-HISTORY_LISTING = ["core_feature_id", "car_manufacturer", "car_name", "core_feature", "core_feature_news",
-                   "effective_start_date", "effective_end_date", "is_current", "surrogate_key"]
 
 _IDENTITY_SQL = ("core_feature_id, car_manufacturer, car_name, car_model, core_feature, core_feature_news, "
                  "news_updated, _change_type, _commit_version, _commit_timestamp")
@@ -245,10 +242,7 @@ FROM feature_history
 
 def current_history_rows(spark: SparkSession, root: str) -> DataFrame:
     """The current row of each key, in key order (NULL keys last)."""
-    history = read_table(spark, root, "feature_history")
-    return (history.where(F.col("is_current") == F.lit(True))
-                   .orderBy(F.col(KEY).asc_nulls_last(), "surrogate_key")
-                   .select(*HISTORY_LISTING))
+    return reports.current_rows(read_table(spark, root, "feature_history"))
 
 
 CURRENT_HISTORY_ROWS_SQL = """
@@ -260,10 +254,7 @@ FROM feature_history WHERE is_current
 
 def key_history(spark: SparkSession, root: str, key: int = 1) -> DataFrame:
     """All versions of one key, newest first."""
-    history = read_table(spark, root, "feature_history")
-    return (history.where(F.col(KEY) == F.lit(key))
-                   .orderBy(F.col("effective_start_date").desc(), F.col("surrogate_key").desc())
-                   .select(*HISTORY_LISTING))
+    return reports.key_history(read_table(spark, root, "feature_history"), key)
 
 
 KEY_HISTORY_SQL = """
@@ -275,13 +266,7 @@ FROM feature_history WHERE core_feature_id = 1
 
 def history_summary(spark: SparkSession, root: str) -> DataFrame:
     """Total rows, distinct keys, current rows and closed rows of the history."""
-    history = read_table(spark, root, "feature_history")
-    return history.agg(
-        F.count(F.lit(1)).alias("total_records"),
-        F.count_distinct(KEY).alias("unique_features"),
-        F.sum(F.when(F.col("is_current") == F.lit(True), 1).otherwise(0)).cast("long").alias("current_records"),
-        F.sum(F.when(F.col("is_current") == F.lit(False), 1).otherwise(0)).cast("long").alias("historical_records"),
-    )
+    return reports.history_summary(read_table(spark, root, "feature_history"))
 
 
 HISTORY_SUMMARY_SQL = """

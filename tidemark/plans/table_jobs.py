@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.text import fold_name_udf
 from tidemark.functions.timeutil import utc_ts
+from tidemark.operators import reports
 from tidemark.operators.seed import flatten_catalog as flatten_items
 from tidemark.operators.seed import seed_attributes
 from tidemark.session import materialize, new_location
 from tidemark.sources.schemas import FEATURE_COLUMNS, FEATURES, KEY
-from tidemark.sources.tables import read_path, read_table
+from tidemark.sources.tables import read_path, read_table, typed_ingest
 
 # Surrounding white space, Unicode aware (non-breaking spaces included).
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
@@ -19,10 +20,7 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 def key_stats(spark: SparkSession, root: str) -> DataFrame:
     """Distinct keys, smallest and largest key, NULL-key rows and all rows."""
-    features = read_table(spark, root, "features")
-    return features.agg(
-        F.count_distinct(KEY).alias("keys"), F.min(KEY).alias("min_key"), F.max(KEY).alias("max_key"),
-        F.count(F.when(F.col(KEY).isNull(), 1)).alias("null_rows"), F.count(F.lit(1)).alias("rows"))
+    return reports.key_stats(read_table(spark, root, "features"))
 
 
 KEY_STATS_SQL = """
@@ -32,14 +30,9 @@ FROM features
 """
 
 
-def work_keys(features: DataFrame) -> DataFrame:
-    """Distinct non-NULL keys in ascending order; the list stays a distributed table."""
-    return features.select(KEY).where(F.col(KEY).isNotNull()).distinct().orderBy(KEY)
-
-
 def list_work_keys(spark: SparkSession, root: str) -> DataFrame:
     """The run's work list, published once to the shared folder for the enrichment step."""
-    keys = work_keys(read_table(spark, root, "features"))
+    keys = reports.distinct_keys(read_table(spark, root, "features"))
     return materialize(spark, keys, "work-keys").orderBy(KEY)
 
 
@@ -180,18 +173,6 @@ def seed_feature_table(spark: SparkSession, root: str, cap: int = 100, as_of: st
     return seeded
 
 
-def typed_ingest(df: DataFrame, required: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into accepted rows and rejected rows missing a required field; the
-    rejected side carries ``reason`` = the first NULL required column, in column order."""
-    first_null = F.lit(None).cast("string")
-    for c in reversed(required):
-        first_null = F.when(F.col(c).isNull(), F.lit(c)).otherwise(first_null)
-    tagged = df.withColumn("_reason", first_null)
-    accepted = tagged.where(F.col("_reason").isNull()).drop("_reason")
-    rejected = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    return accepted, rejected
-
-
 def typed_feature_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Incoming feature rows in the declared schema; rows with a NULL field rejected."""
     features = read_table(spark, root, "features")

@@ -35,6 +35,24 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def typed_ingest(df: DataFrame, required: list[str],
+                 schema: T.StructType | None = None) -> tuple[DataFrame, DataFrame]:
+    """Bring rows into a declared schema and split off rows missing a required field.
+
+    Returns (accepted, rejected); rejected rows carry ``reason`` = the first NULL
+    required column in column order. Text is not trimmed and an empty string is a value.
+    """
+    if schema is not None:
+        df = conform(df, schema)
+    first_null = F.lit(None).cast("string")
+    for c in reversed(required):
+        first_null = F.when(F.col(c).isNull(), F.lit(c)).otherwise(first_null)
+    tagged = df.withColumn("_reason", first_null)
+    accepted = tagged.where(F.col("_reason").isNull()).drop("_reason")
+    rejected = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
+    return accepted, rejected
+
+
 def create_table(spark: SparkSession, name: str, schema: T.StructType,
                  replace: bool = False, location: str | None = None) -> None:
     """Create the namespace and an empty typed Parquet table in the session catalog.
