@@ -273,3 +273,18 @@ def _prompt_sql() -> str:
 
 RENDER_PROMPTS_SQL = _prompt_sql()
 
+
+
+def unanswered_keys(spark: SparkSession, root: str, run_id: int = 367) -> DataFrame:
+    """Work-list keys with no answer at all in a run, so a retry pass calls only those."""
+    work = reports.distinct_keys(read_table(spark, root, "features"))
+    answered = read_table(spark, root, "raw_responses").where(F.col("run_id") == F.lit(run_id)).select(KEY)
+    return work.join(answered.where(F.col(KEY).isNotNull()), KEY, "left_anti")
+
+
+UNANSWERED_KEYS_SQL = """
+SELECT DISTINCT core_feature_id FROM features
+WHERE core_feature_id IS NOT NULL
+  AND core_feature_id NOT IN (SELECT core_feature_id FROM raw_responses
+                              WHERE run_id = 367 AND core_feature_id IS NOT NULL)
+"""
