@@ -107,8 +107,9 @@ NEWS_ASSIGNMENTS = {"core_feature_news": "response_text", "news_updated": "respo
 def apply_updates(spark: SparkSession, root: str, run_id: int = 366) -> DataFrame:
     """The feature table with the run's accepted answers applied, written once."""
     features = read_table(spark, root, "features")
-    updates = _accepted_updates(spark, root, run_id)
+    updates = materialize(spark, _accepted_updates(spark, root, run_id), "accepted-updates")
     table = apply_keyed_updates(features, updates, NEWS_ASSIGNMENTS)
+    materialize(spark, updated_counts(features, updates), "update-report")
     return materialize(spark, table, "features-updated")
 
 

@@ -10,7 +10,7 @@ from tidemark.functions.timeutil import utc_date, utc_ts
 from tidemark.operators import feed as ops
 from tidemark.operators import reports
 from tidemark.operators.windows import previous_source_value
-from tidemark.session import materialize, new_location
+from tidemark.session import cut_lineage, materialize, new_location
 from tidemark.sources.schemas import CHANGE_COLUMNS, CHANGE_TYPES, FEATURE_COLUMNS, KEY, VALUE_COLUMNS
 from tidemark.sources.schemas import CHANGE_FEED
 from tidemark.sources.tables import append_version, read_path, read_table
@@ -115,7 +115,9 @@ FROM d WHERE rn = 1
 
 def validate_change_feed(spark: SparkSession, root: str) -> DataFrame:
     """Every violation of the feed's rules, by rule, key and version."""
-    feed = ops.distinct_changes(read_table(spark, root, "change_feed"))
+    # The de-duplicated feed feeds four rule branches; store it once instead of
+    # re-reading and re-shuffling the whole feed in each.
+    feed = cut_lineage(ops.distinct_changes(read_table(spark, root, "change_feed")), "feed-distinct")
     return check_feed(feed)
 
 
@@ -263,9 +265,10 @@ def capture_changes(spark: SparkSession, root: str, before_time: str = "2025-07-
     appended to a new feed folder in one write; rejected keys go to a side output."""
     feed = read_table(spark, root, "change_feed")
     features = read_table(spark, root, "features")
-    cut = feed.where(F.col("_commit_timestamp") < utc_ts(before_time)).agg(F.max("_commit_version")).first()[0]
+    marks = feed.agg(F.max(F.when(F.col("_commit_timestamp") < utc_ts(before_time), F.col("_commit_version"))),
+                     F.max("_commit_version")).first()
+    cut, top = marks[0], marks[1] or 0
     before = ops.snapshot_at_version(feed, cut)
-    top = ops.max_version(feed) or 0
     captured = ops.capture_changes(before, features, top + 1, utc_ts(committed_at))
     path = new_location(spark, "feed-capture")
     append_version(captured.changes, path)
