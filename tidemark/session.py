@@ -7,6 +7,7 @@ sub-folder, so that a lost executor never loses a result that another stage read
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,11 +22,18 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured for the cluster.
 
-    Raises when it is unset: a machine-local folder would not survive executor loss.
+    Raises when it is unset on a cluster: a machine-local folder would not survive the
+    loss of that machine. Only a local-mode session gets a scratch folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A local session runs on one machine, so a scratch folder there is shared by
+        # all its tasks; it is set as the session's checkpoint folder for later jobs.
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; tidemark writes durable intermediate and "
