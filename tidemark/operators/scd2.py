@@ -78,9 +78,10 @@ def first_change_per_key(images: DataFrame) -> DataFrame:
 
 def chain_versions(images: DataFrame, block_width: int = 1024) -> DataFrame:
     """Validity intervals per key from new images: start at the commit time, end at the
-    start of the key's next image by version (ties broken by the values), ``seq`` the
-    position within the key. Versions decide the order, never commit times."""
-    order = ["_commit_version"] + VALUE_COLUMNS
+    start of the key's next image by version, ``seq`` the position within the key.
+    Versions decide the order; images of one key within one version are ordered by
+    commit time, then by their values."""
+    order = ["_commit_version", "_commit_timestamp"] + VALUE_COLUMNS
     chained = position_and_next(images, KEY, order, "_commit_timestamp", "seq", "_next_start",
                                 block_of="_commit_version", block_width=block_width)
     return chained.select(

@@ -29,15 +29,18 @@ def position_and_next(df: DataFrame, key: str, order: list[str], value: str,
     (``value`` of the following row, NULL for the last).
 
     ``block_of`` is an integer order column (the version) whose consecutive ranges of
-    ``block_width`` values form the blocks; ``order`` must start with it. Rows with a
-    NULL key must be removed first.
+    ``block_width`` values form the blocks; ``order`` must start with it. When ``value``
+    is itself one of the ``order`` columns, the block's first value is found from the
+    order columns up to it only, which keeps wide tie-break columns (long texts) out of
+    the per-block aggregate. Rows with a NULL key must be removed first.
     """
     blk = "_blk"
     rows = df.withColumn(blk, F.floor(F.col(block_of) / F.lit(block_width)))
     w_in = Window.partitionBy(key, blk).orderBy(*order)
     rows = (rows.withColumn("_lpos", F.row_number().over(w_in))
                 .withColumn("_lnext", F.lead(value).over(w_in)))
-    first = F.min(F.struct(*[F.col(c) for c in order], F.col(value).alias("_v")))
+    lead_cols = order[:order.index(value)] if value in order else order
+    first = F.min(F.struct(*[F.col(c) for c in lead_cols], F.col(value).alias("_v")))
     blocks = rows.groupBy(key, blk).agg(F.count(F.lit(1)).alias("_bn"), first.alias("_bfirst"))
     w_blk = Window.partitionBy(key).orderBy(blk)
     blocks = blocks.select(

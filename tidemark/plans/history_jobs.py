@@ -40,7 +40,7 @@ SELECT core_feature_id, car_manufacturer, car_name, car_model, core_feature, cor
        lead(_commit_timestamp) OVER w AS effective_end_date,
        (lead(_commit_timestamp) OVER w) IS NULL AS is_current,
        CAST(row_number() OVER w AS INTEGER) AS seq
-FROM d WINDOW w AS (PARTITION BY core_feature_id ORDER BY _commit_version, {_VALUES_ORDER_SQL})
+FROM d WINDOW w AS (PARTITION BY core_feature_id ORDER BY _commit_version, _commit_timestamp, {_VALUES_ORDER_SQL})
 """
 
 
@@ -61,7 +61,7 @@ SELECT core_feature_id, car_manufacturer, car_name, car_model, core_feature, cor
        CAST(row_number() OVER (ORDER BY _commit_version, core_feature_id, {_VALUES_ORDER_SQL}) AS BIGINT)
          AS surrogate_key,
        _commit_version
-FROM d WINDOW w AS (PARTITION BY core_feature_id ORDER BY _commit_version, {_VALUES_ORDER_SQL})
+FROM d WINDOW w AS (PARTITION BY core_feature_id ORDER BY _commit_version, _commit_timestamp, {_VALUES_ORDER_SQL})
 """
 
 
@@ -164,7 +164,7 @@ added AS (
          CAST((SELECT m FROM m) + row_number() OVER (ORDER BY _commit_version, core_feature_id, {_VALUES_ORDER_SQL})
               AS BIGINT) AS surrogate_key,
          _commit_version
-  FROM d WINDOW w AS (PARTITION BY core_feature_id ORDER BY _commit_version, {_VALUES_ORDER_SQL}))
+  FROM d WINDOW w AS (PARTITION BY core_feature_id ORDER BY _commit_version, _commit_timestamp, {_VALUES_ORDER_SQL}))
 SELECT * FROM kept UNION ALL SELECT * FROM added
 """
 
