@@ -95,11 +95,14 @@ def chain_versions(images: DataFrame, block_width: int = 1024) -> DataFrame:
 def new_history_rows(images: DataFrame, surrogate_offset: int, key_buckets: int = 32,
                      block_width: int = 1024) -> DataFrame:
     """History rows for pending images: chained intervals plus surrogate keys
-    ``offset + rank`` by (version, key), dense and independent of partitioning. The
-    chained rows are checkpointed because numbering reads them twice (block counts and
-    rows)."""
-    chained = cut_lineage(chain_versions(images, block_width).drop("seq"), "chained-versions")
-    numbered = dense_numbers(chained, minor=KEY, out="surrogate_key", major="_commit_version",
+    ``offset + rank`` by (version, key), dense and independent of partitioning."""
+    chained = cut_lineage(chain_versions(images, block_width), "chained-versions")
+    return number_history_rows(chained, surrogate_offset, key_buckets)
+
+
+def number_history_rows(chained: DataFrame, surrogate_offset: int, key_buckets: int = 32) -> DataFrame:
+    """Surrogate keys for chained rows (output of ``chain_versions``), in history columns."""
+    numbered = dense_numbers(chained.drop("seq"), minor=KEY, out="surrogate_key", major="_commit_version",
                              tiebreak=VALUE_COLUMNS, offset=surrogate_offset, buckets=key_buckets)
     return numbered.select(*HISTORY_COLUMNS)
 
@@ -129,21 +132,23 @@ def apply_changes(history: DataFrame, feed: DataFrame, key_buckets: int = 32,
     new versions, as one DataFrame to be written once.
 
     Unseen means a version above the history's largest ``_commit_version``; with no
-    unseen images the output equals the input. The de-duplicated unseen images are
-    checkpointed once, since closing, chaining and numbering all read them.
+    unseen images the output equals the input. The unseen images are chained once and
+    stored: the first chained row of each key (``seq`` 1) starts at the commit time of
+    its earliest unseen version, which is when its current row must end, and the same
+    rows are then numbered.
     """
     marks = read_marks(history)
-    images = cut_lineage(pending_images(feed, marks.last_version), "pending-images")
-    firsts = first_change_per_key(images)
+    chained = cut_lineage(chain_versions(pending_images(feed, marks.last_version), block_width),
+                          "chained-versions")
+    firsts = chained.where(F.col("seq") == 1).select(KEY, F.col("effective_start_date").alias("close_at"))
     kept = close_rows(history.select(*HISTORY_COLUMNS), firsts)
-    added = new_history_rows(images, marks.max_surrogate_key, key_buckets, block_width)
+    added = number_history_rows(chained, marks.max_surrogate_key, key_buckets)
     return kept.unionByName(added)
 
 
 def full_rebuild(feed: DataFrame, key_buckets: int = 32, block_width: int = 1024) -> DataFrame:
     """The whole history from the complete feed, ignoring any existing history."""
-    images = cut_lineage(pending_images(feed, None), "pending-images")
-    return new_history_rows(images, 0, key_buckets, block_width)
+    return new_history_rows(pending_images(feed, None), 0, key_buckets, block_width)
 
 
 class InitialLoad(NamedTuple):
