@@ -11,7 +11,7 @@ from tidemark.functions.timeutil import utc_ts
 from tidemark.operators import enrich, reports
 from tidemark.operators.updates import apply_updates as apply_keyed_updates
 from tidemark.operators.updates import update_where as update_rows
-from tidemark.session import materialize, new_location
+from tidemark.session import materialize, new_location, report
 from tidemark.sources.schemas import KEY, RAW_RESPONSES
 from tidemark.sources.tables import read_path, read_table
 
@@ -109,7 +109,7 @@ def apply_updates(spark: SparkSession, root: str, run_id: int = 366) -> DataFram
     features = read_table(spark, root, "features")
     updates = materialize(spark, _accepted_updates(spark, root, run_id), "accepted-updates")
     table = apply_keyed_updates(features, updates, NEWS_ASSIGNMENTS)
-    materialize(spark, updated_counts(features, updates), "update-report")
+    report(spark, updated_counts(features, updates), "update-report")
     return materialize(spark, table, "features-updated")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.timeutil import utc_ts
 from tidemark.operators import reports, scd2
 from tidemark.operators.feed import max_version
-from tidemark.session import materialize
+from tidemark.session import materialize, report
 from tidemark.sources.schemas import KEY
 from tidemark.sources.tables import read_table
 
@@ -209,7 +209,9 @@ def maintain_history(spark: SparkSession, root: str) -> DataFrame:
         out = scd2.initial_load(features, max_version(feed)).history
     else:
         out = scd2.apply_changes(history, feed)
-    return materialize(spark, out, "history-maintain")
+    stored = materialize(spark, out, "history-maintain")
+    report(spark, reports.history_summary(stored), "history-maintain-report")
+    return stored
 
 
 MAINTAIN_HISTORY_SQL = SCD2_APPLY_SQL

@@ -10,7 +10,7 @@ from tidemark.functions.timeutil import utc_ts
 from tidemark.operators import reports
 from tidemark.operators.seed import flatten_catalog as flatten_items
 from tidemark.operators.seed import seed_attributes
-from tidemark.session import materialize, new_location
+from tidemark.session import materialize, new_location, report
 from tidemark.sources.schemas import FEATURE_COLUMNS, FEATURES, KEY
 from tidemark.sources.tables import read_path, read_table, typed_ingest
 
@@ -32,8 +32,9 @@ FROM features
 
 def list_work_keys(spark: SparkSession, root: str) -> DataFrame:
     """The run's work list, published once to the shared folder for the enrichment step."""
-    keys = reports.distinct_keys(read_table(spark, root, "features"))
-    return materialize(spark, keys, "work-keys").orderBy(KEY)
+    keys = materialize(spark, reports.distinct_keys(read_table(spark, root, "features")), "work-keys")
+    report(spark, reports.key_stats(keys).select("keys", "min_key", "max_key"), "work-keys-report")
+    return keys.orderBy(KEY)
 
 
 LIST_WORK_KEYS_SQL = "SELECT DISTINCT core_feature_id FROM features WHERE core_feature_id IS NOT NULL"
@@ -170,6 +171,7 @@ def seed_feature_table(spark: SparkSession, root: str, cap: int = 100, as_of: st
     path = new_location(spark, "features-seeded")
     accepted.write.parquet(path)
     seeded = read_path(spark, path, accepted.schema)
+    report(spark, reports.row_count(seeded), "features-seeded-report")
     return seeded
 
 

@@ -7,6 +7,7 @@ sub-folder, so that a lost executor never loses a result that another stage read
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 
@@ -81,3 +82,12 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     the data once, where an RDD checkpoint of an uncached DataFrame computes it twice.
     """
     return materialize(df.sparkSession, df, name)
+
+
+def report(spark: SparkSession, summary: DataFrame, name: str) -> dict:
+    """Store a one-row job summary next to the job's output and log it; returns its values."""
+    stored = materialize(spark, summary, name)
+    row = stored.first()
+    values = row.asDict() if row is not None else {}
+    logging.getLogger("tidemark").info("%s: %s", name, values)
+    return values
