@@ -36,9 +36,6 @@ PROMPT_TEMPLATE = (
     "If there is nothing new, reply exactly: No new updates found."
 )
 
-PROMPT_FIELDS = ["core_feature", "car_name", "car_model", "car_manufacturer", "news_updated", "core_feature_news"]
-
-
 def _template_parts(template: str) -> list[tuple[str, str | None]]:
     """Split a ``{field}`` template into (literal, field) pieces."""
     parts: list[tuple[str, str | None]] = []

@@ -210,8 +210,6 @@ def version_gaps(feed: DataFrame) -> DataFrame:
         (F.col("_commit_version") - F.col("_prev") - 1).alias("missing"))
 
 
-CHANGE_TYPE_ORDER = {name: i for i, name in enumerate(CHANGE_TYPES)}
-
 
 def deciding_rows(feed: DataFrame) -> DataFrame:
     """Per non-NULL key, its insert, post-image or delete row of largest version (a new

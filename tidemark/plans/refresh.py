@@ -64,9 +64,6 @@ class CycleResult(NamedTuple):
     status: DataFrame
 
 
-STATUS_SCHEMA = "core_feature_id bigint, processed boolean, updated boolean, timestamp timestamp, outcome string"
-
-
 def refresh_cycle(spark: SparkSession, features: DataFrame, answers: DataFrame, history: DataFrame,
                   version: int, work_dir: str, feed_dir: str) -> CycleResult:
     """Run one cycle for one run's answers; ``version`` is the new feed version."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.session import use_utc, write_once
+from tidemark.session import use_utc
 from tidemark.sources.schemas import TABLES
 
 
@@ -93,6 +93,3 @@ def append_version(changes: DataFrame, feed_path: str) -> None:
     ordered = changes.repartitionByRange("_commit_version", "core_feature_id")
     ordered.write.mode("append").partitionBy("_commit_version").parquet(feed_path)
 
-
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    write_once(df, path, partition_by)
