@@ -114,6 +114,10 @@ def failed_calls(answers: DataFrame) -> DataFrame:
 
 Provider = Callable[[], Callable[[dict, float, dict], list]]
 
+# Request limits passed to the provider unless the caller overrides them: at most 1,024
+# output tokens and at most 5 web searches per call.
+DEFAULT_OPTIONS = {"max_tokens": 1024, "max_searches": 5}
+
 
 def enrich_rows(prompts: DataFrame, provider: Provider, as_of: datetime, run_id: int,
                 concurrency: int = 10, threads_per_partition: int = 2, timeout_s: float = 300.0,
@@ -127,7 +131,7 @@ def enrich_rows(prompts: DataFrame, provider: Provider, as_of: datetime, run_id:
     """
     threads = max(1, min(threads_per_partition, concurrency))
     partitions = max(1, concurrency // threads)
-    opts = dict(options or {})
+    opts = {**DEFAULT_OPTIONS, **(options or {})}
     schema = RAW_RESPONSES
 
     def call_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

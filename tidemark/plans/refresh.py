@@ -95,6 +95,20 @@ def refresh_cycle(spark: SparkSession, features: DataFrame, answers: DataFrame,
     return CycleResult(table, changes, new_history, status)
 
 
+def refresh_with_provider(spark: SparkSession, features: DataFrame, history: DataFrame, provider,
+                          run_id: int, version: int, as_of, work_dir: str, feed_dir: str,
+                          concurrency: int = 10, options: dict | None = None) -> CycleResult:
+    """One full cycle that calls ``provider`` for every keyed row instead of reading
+    recorded answers. The answers are written once before anything reads them, so a
+    restart reuses them and makes no new calls; the rest is ``refresh_cycle``."""
+    def call() -> DataFrame:
+        prompts = enrich.render_prompts(features).dropDuplicates([KEY])
+        return enrich.enrich_rows(prompts, provider, as_of, run_id, concurrency=concurrency, options=options)
+
+    answers = write_step(spark, f"{work_dir}/answers", call)
+    return refresh_cycle(spark, features, answers, history, version, work_dir, feed_dir)
+
+
 def refresh_run(spark: SparkSession, root: str, run_id: int = 366) -> DataFrame:
     """One full daily cycle from a run's recorded answers; returns the new feature table."""
     features = read_table(spark, root, "features")
