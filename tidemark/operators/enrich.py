@@ -16,6 +16,7 @@ from datetime import datetime
 from typing import Callable, Iterator
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -158,3 +159,31 @@ def enrich_rows(prompts: DataFrame, provider: Provider, as_of: datetime, run_id:
 
     spread = prompts.repartition(partitions, key)
     return spread.mapInPandas(call_partition, schema=schema)
+
+
+def enrich_in_waves(prompts: DataFrame, provider: Provider, as_of: datetime, run_id: int, work_dir: str,
+                    rows_per_wave: int = 100_000, concurrency: int = 10, threads_per_partition: int = 2,
+                    timeout_s: float = 300.0, options: dict | None = None, key: str = KEY) -> DataFrame:
+    """``enrich_rows`` over a large work list in waves of about ``rows_per_wave`` keys.
+
+    Keys are assigned to waves by a hash, and each wave is one job with the concurrency
+    cap whose answers are written to ``<work_dir>/wave=<i>`` before the next wave starts.
+    A lost executor therefore repeats at most part of one wave, and a restart skips the
+    waves already written, so calls already answered are not made again.
+    """
+    spark = prompts.sparkSession
+    total = prompts.count()
+    waves = max(1, -(-total // max(1, rows_per_wave)))
+    tagged = prompts.withColumn("_wave", F.pmod(F.xxhash64(F.col(key)), F.lit(waves)))
+    for wave in range(waves):
+        path = f"{work_dir.rstrip('/')}/wave={wave}"
+        try:
+            spark.read.parquet(path).limit(0).collect()
+            continue
+        except AnalysisException:  # not written yet, or not completed: run this wave
+            pass
+        batch = tagged.where(F.col("_wave") == F.lit(wave)).drop("_wave")
+        answers = enrich_rows(batch, provider, as_of, run_id, concurrency, threads_per_partition,
+                              timeout_s, options, key)
+        answers.write.mode("overwrite").parquet(path)
+    return spark.read.schema(RAW_RESPONSES).parquet(*[f"{work_dir.rstrip('/')}/wave={w}" for w in range(waves)])

@@ -97,15 +97,14 @@ def refresh_cycle(spark: SparkSession, features: DataFrame, answers: DataFrame,
 
 def refresh_with_provider(spark: SparkSession, features: DataFrame, history: DataFrame, provider,
                           run_id: int, version: int, as_of, work_dir: str, feed_dir: str,
-                          concurrency: int = 10, options: dict | None = None) -> CycleResult:
+                          concurrency: int = 10, options: dict | None = None,
+                          rows_per_wave: int = 100_000) -> CycleResult:
     """One full cycle that calls ``provider`` for every keyed row instead of reading
-    recorded answers. The answers are written once before anything reads them, so a
-    restart reuses them and makes no new calls; the rest is ``refresh_cycle``."""
-    def call() -> DataFrame:
-        prompts = enrich.render_prompts(features).dropDuplicates([KEY])
-        return enrich.enrich_rows(prompts, provider, as_of, run_id, concurrency=concurrency, options=options)
-
-    answers = write_step(spark, f"{work_dir}/answers", call)
+    recorded answers. Calls run in waves whose answers are written before anything reads
+    them, so a restart reuses them and makes no new calls; the rest is ``refresh_cycle``."""
+    prompts = enrich.render_prompts(features).dropDuplicates([KEY])
+    answers = enrich.enrich_in_waves(prompts, provider, as_of, run_id, f"{work_dir}/answers",
+                                     rows_per_wave=rows_per_wave, concurrency=concurrency, options=options)
     return refresh_cycle(spark, features, answers, history, version, work_dir, feed_dir)
 
 
