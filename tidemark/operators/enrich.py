@@ -25,7 +25,7 @@ from tidemark.functions.timeutil import utc_text
 from tidemark.sources.schemas import KEY, RAW_RESPONSES
 
 # Request text sent for each feature row. Placeholders are filled with the stored
-# values; a NULL value becomes empty text. The reply contract - one or two sentences of
+# values; a NULL value becomes empty text. The reply format - one or two sentences of
 # new information, or exactly the no-update phrase - is what the answer gate relies on.
 PROMPT_TEMPLATE = (
     "You track driver-assistance and self-driving features of cars.\n"
