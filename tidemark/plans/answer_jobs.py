@@ -289,3 +289,32 @@ WHERE core_feature_id IS NOT NULL
   AND core_feature_id NOT IN (SELECT core_feature_id FROM raw_responses
                               WHERE run_id = 367 AND core_feature_id IS NOT NULL)
 """
+
+
+def answer_delay_per_run(spark: SparkSession, root: str, late_after_s: int = 7200) -> DataFrame:
+    """How long after its scheduled start each run's answers came: first and last
+    answer, the largest delay, and how many answers came later than ``late_after_s``
+    seconds, to watch the enrichment service's latency run by run."""
+    answers = read_table(spark, root, "raw_responses")
+    runs = (read_table(spark, root, "refresh_runs").groupBy("run_id")
+            .agg(F.min("scheduled_at").alias("scheduled_at")))
+    delay = (F.unix_micros("responded_at") - F.unix_micros("scheduled_at")) / F.lit(1_000_000)
+    joined = answers.join(runs, "run_id").withColumn("_delay", F.floor(delay).cast("long"))
+    return joined.groupBy("run_id", "scheduled_at").agg(
+        F.count(F.lit(1)).alias("answers"),
+        F.min("responded_at").alias("first_answer_at"),
+        F.max("responded_at").alias("last_answer_at"),
+        F.max("_delay").alias("max_delay_seconds"),
+        F.count(F.when(F.col("_delay") > F.lit(late_after_s), 1)).alias("late_answers"))
+
+
+ANSWER_DELAY_PER_RUN_SQL = """
+WITH r AS (SELECT run_id, min(scheduled_at) AS scheduled_at FROM refresh_runs GROUP BY run_id),
+a AS (SELECT a.run_id, r.scheduled_at, a.responded_at,
+             CAST(floor((epoch_us(a.responded_at) - epoch_us(r.scheduled_at)) / 1000000) AS BIGINT) AS d
+      FROM raw_responses a JOIN r ON a.run_id = r.run_id)
+SELECT run_id, scheduled_at, count(*) AS answers, min(responded_at) AS first_answer_at,
+       max(responded_at) AS last_answer_at, max(d) AS max_delay_seconds,
+       count(*) FILTER (WHERE d > 7200) AS late_answers
+FROM a GROUP BY run_id, scheduled_at
+"""
