@@ -26,7 +26,8 @@ SCHEMA = "k long, v long, t int, ts long"
 def test_position_and_next_matches_whole_key_order(spark):
     rows = hot_rows()
     df = spark.createDataFrame(rows, SCHEMA)
-    got = position_and_next(df, "k", ["v", "ts", "t"], "ts", "pos", "nxt", block_of="v", block_width=3).collect()
+    got = position_and_next(df, "k", ["v", "ts", "t"], "ts", "pos", "nxt", block_of="v", block_width=3,
+                            hot_rows=20).collect()
     by_key = defaultdict(list)
     for r in rows:
         by_key[r[0]].append(r)
@@ -43,7 +44,7 @@ def test_previous_source_value_matches_whole_key_scan(spark):
     rows = [(k, v, t, ts, t % 2 == 0) for k, v, t, ts in hot_rows(seed=11)]
     df = spark.createDataFrame(rows, SCHEMA + ", src boolean")
     got = previous_source_value(df, "k", ["v", "t", "ts"], "ts", "src", "prev", block_of="v",
-                                block_width=4).collect()
+                                block_width=4, hot_rows=20).collect()
     by_key = defaultdict(list)
     for r in rows:
         by_key[r[0]].append(r)
@@ -63,3 +64,11 @@ def test_dense_numbers_is_a_dense_global_rank(spark):
     df = spark.createDataFrame([(k, v, t) for v, k, t in rows], "k long, v long, t int").repartition(7)
     got = dense_numbers(df, minor="k", out="n", major="v", tiebreak=["t"], offset=100, buckets=6).collect()
     assert {(r.v, r.k, r.t): r.n for r in got} == {row: 101 + i for i, row in enumerate(rows)}
+
+
+def test_plain_and_blocked_paths_agree(spark):
+    df = spark.createDataFrame(hot_rows(seed=3), SCHEMA)
+    blocked = position_and_next(df, "k", ["v", "ts", "t"], "ts", "pos", "nxt", block_of="v", block_width=5,
+                                hot_rows=20)
+    plain = position_and_next(df, "k", ["v", "ts", "t"], "ts", "pos", "nxt", block_of="v", block_width=5)
+    assert sorted(map(tuple, blocked.collect())) == sorted(map(tuple, plain.collect()))

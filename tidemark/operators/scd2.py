@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.feed import unique_rows
-from tidemark.operators.windows import dense_numbers, position_and_next
+from tidemark.operators.windows import HOT_KEY_ROWS, dense_numbers, position_and_next
 from tidemark.session import cut_lineage
 from tidemark.sources.schemas import (CHANGE_IDENTITY, FEATURE_COLUMNS, HISTORY, HISTORY_COLUMNS, KEY,
                                       NEW_IMAGE_TYPES, VALUE_COLUMNS)
@@ -76,14 +76,14 @@ def first_change_per_key(images: DataFrame) -> DataFrame:
         KEY, F.col("_f.v").alias("first_version"), F.col("_f.t").alias("close_at"))
 
 
-def chain_versions(images: DataFrame, block_width: int = 1024) -> DataFrame:
+def chain_versions(images: DataFrame, block_width: int = 1024, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Validity intervals per key from new images: start at the commit time, end at the
     start of the key's next image by version, ``seq`` the position within the key.
     Versions decide the order; images of one key within one version are ordered by
     commit time, then by their values."""
     order = ["_commit_version", "_commit_timestamp"] + VALUE_COLUMNS
     chained = position_and_next(images, KEY, order, "_commit_timestamp", "seq", "_next_start",
-                                block_of="_commit_version", block_width=block_width)
+                                block_of="_commit_version", block_width=block_width, hot_rows=hot_rows)
     return chained.select(
         *FEATURE_COLUMNS, "_commit_version",
         F.col("_commit_timestamp").alias("effective_start_date"),
@@ -93,10 +93,10 @@ def chain_versions(images: DataFrame, block_width: int = 1024) -> DataFrame:
 
 
 def new_history_rows(images: DataFrame, surrogate_offset: int, key_buckets: int = 32,
-                     block_width: int = 1024) -> DataFrame:
+                     block_width: int = 1024, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """History rows for pending images: chained intervals plus surrogate keys
     ``offset + rank`` by (version, key), dense and independent of partitioning."""
-    chained = cut_lineage(chain_versions(images, block_width), "chained-versions")
+    chained = cut_lineage(chain_versions(images, block_width, hot_rows), "chained-versions")
     return number_history_rows(chained, surrogate_offset, key_buckets)
 
 
@@ -127,7 +127,7 @@ def close_rows(history: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def apply_changes(history: DataFrame, feed: DataFrame, key_buckets: int = 32,
-                  block_width: int = 1024) -> DataFrame:
+                  block_width: int = 1024, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """One incremental step: close the rows replaced by unseen new images and append the
     new versions, as one DataFrame to be written once.
 
@@ -138,7 +138,7 @@ def apply_changes(history: DataFrame, feed: DataFrame, key_buckets: int = 32,
     rows are then numbered.
     """
     marks = read_marks(history)
-    chained = cut_lineage(chain_versions(pending_images(feed, marks.last_version), block_width),
+    chained = cut_lineage(chain_versions(pending_images(feed, marks.last_version), block_width, hot_rows),
                           "chained-versions")
     firsts = chained.where(F.col("seq") == 1).select(KEY, F.col("effective_start_date").alias("close_at"))
     kept = close_rows(history.select(*HISTORY_COLUMNS), firsts)
@@ -146,9 +146,10 @@ def apply_changes(history: DataFrame, feed: DataFrame, key_buckets: int = 32,
     return kept.unionByName(added)
 
 
-def full_rebuild(feed: DataFrame, key_buckets: int = 32, block_width: int = 1024) -> DataFrame:
+def full_rebuild(feed: DataFrame, key_buckets: int = 32, block_width: int = 1024,
+                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """The whole history from the complete feed, ignoring any existing history."""
-    return new_history_rows(pending_images(feed, None), 0, key_buckets, block_width)
+    return new_history_rows(pending_images(feed, None), 0, key_buckets, block_width, hot_rows)
 
 
 class InitialLoad(NamedTuple):

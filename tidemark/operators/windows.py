@@ -23,8 +23,31 @@ from pyspark.sql import functions as F
 _ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 
+# A key is split into version blocks only when it holds more rows than this; smaller
+# keys are processed whole by one task, which is cheap at these sizes.
+HOT_KEY_ROWS = 1_000_000
+# At most this many of the largest keys are split (their list is collected to the driver).
+MAX_HOT_KEYS = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS) -> list:
+    """Keys holding more than ``min_rows`` rows, largest first, at most ``max_keys``.
+
+    One aggregate that combines map-side, then a top-k; the collected list is bounded by
+    ``max_keys`` whatever the data size.
+    """
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(min_rows))
+    return [r[0] for r in counts.orderBy(F.col("_n").desc()).limit(max_keys).select(key).collect()]
+
+
+def _block_column(key: str, block_of: str, block_width: int, hot: list):
+    """Version block for rows of hot keys; one block (0) for every other key."""
+    return F.when(F.col(key).isin(*hot), F.floor(F.col(block_of) / F.lit(block_width))).otherwise(F.lit(0))
+
+
 def position_and_next(df: DataFrame, key: str, order: list[str], value: str,
-                      pos_col: str, next_col: str, block_of: str, block_width: int = 1024) -> DataFrame:
+                      pos_col: str, next_col: str, block_of: str, block_width: int = 1024,
+                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``pos_col`` (1-based position within ``key`` by ``order``) and ``next_col``
     (``value`` of the following row, NULL for the last).
 
@@ -32,10 +55,17 @@ def position_and_next(df: DataFrame, key: str, order: list[str], value: str,
     ``block_width`` values form the blocks; ``order`` must start with it. When ``value``
     is itself one of the ``order`` columns, the block's first value is found from the
     order columns up to it only, which keeps wide tie-break columns (long texts) out of
-    the per-block aggregate. Rows with a NULL key must be removed first.
+    the per-block aggregate. Only keys with more than ``hot_rows`` rows are split; when
+    there are none this is a plain per-key window. Rows with a NULL key must be removed
+    first.
     """
+    hot = hot_keys(df, key, hot_rows)
+    if not hot:
+        w_key = Window.partitionBy(key).orderBy(*order)
+        return (df.withColumn(pos_col, F.row_number().over(w_key).cast("int"))
+                  .withColumn(next_col, F.lead(value).over(w_key)))
     blk = "_blk"
-    rows = df.withColumn(blk, F.floor(F.col(block_of) / F.lit(block_width)))
+    rows = df.withColumn(blk, _block_column(key, block_of, block_width, hot))
     w_in = Window.partitionBy(key, blk).orderBy(*order)
     rows = (rows.withColumn("_lpos", F.row_number().over(w_in))
                 .withColumn("_lnext", F.lead(value).over(w_in)))
@@ -56,17 +86,23 @@ def position_and_next(df: DataFrame, key: str, order: list[str], value: str,
 
 
 def previous_source_value(df: DataFrame, key: str, order: list[str], value: str, is_source: str,
-                          out: str, block_of: str, block_width: int = 1024) -> DataFrame:
+                          out: str, block_of: str, block_width: int = 1024,
+                          hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``out`` = ``value`` of the latest earlier row (by ``order``) of the same key
     whose ``is_source`` flag is true; NULL when there is none.
 
     Same blocking as ``position_and_next``: a forward fill inside each block of
     consecutive ``block_of`` values, and each block's last source value carried forward
-    over the (small) per-block table.
+    over the (small) per-block table. Only keys with more than ``hot_rows`` rows are
+    split; when there are none this is a plain per-key window.
     """
-    blk = "_blk"
-    rows = df.withColumn(blk, F.floor(F.col(block_of) / F.lit(block_width)))
     src = F.when(F.col(is_source), F.col(value))
+    hot = hot_keys(df, key, hot_rows)
+    if not hot:
+        w_key = Window.partitionBy(key).orderBy(*order).rowsBetween(*_ALL_BEFORE)
+        return df.withColumn(out, F.last(src, ignorenulls=True).over(w_key))
+    blk = "_blk"
+    rows = df.withColumn(blk, _block_column(key, block_of, block_width, hot))
     w_in = Window.partitionBy(key, blk).orderBy(*order).rowsBetween(*_ALL_BEFORE)
     rows = rows.withColumn("_lprev", F.last(src, ignorenulls=True).over(w_in))
     last_src = F.max(F.when(F.col(is_source), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
