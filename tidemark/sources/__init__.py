@@ -1,0 +1 @@
+"""Declared schemas of the library's tables, typed reads and single-write sinks."""
