@@ -135,3 +135,25 @@ def test_property_split_equals_whole(spark, changes, split):
     stepped = scd2.apply_changes(first, feed)
     assert rows_of(stepped) == rows_of(whole)
     assert scd2.check_history(whole).count() == 0
+
+
+def test_run_by_run_replay_writes_each_run_and_equals_the_rebuild(spark):
+    import os
+    import tempfile
+
+    from tidemark.plans.refresh import replay_history, replay_run_by_run
+
+    feed = spark.createDataFrame(EXAMPLE, CHANGE_FEED)
+    runs = spark.createDataFrame(
+        [(1, 1, T1, T1, T1, "SUCCEEDED", 1, 1, "schedule"), (2, 1, T2, T2, T2, "SUCCEEDED", 2, 3, "schedule"),
+         (3, 1, T3, T3, None, "RUNNING", 4, 4, "schedule")],
+        "run_id long, attempt int, scheduled_at timestamp, started_at timestamp, finished_at timestamp, "
+        "state string, first_version long, last_version long, triggered_by string")
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stepped = replay_run_by_run(spark, feed, runs, work)
+    assert summary(stepped) == EXPECTED
+    assert sorted(d for d in os.listdir(work) if d.startswith("after_run=")) == [
+        "after_run=1", "after_run=2", "after_run=3", f"after_run={2**62}"]
+    assert summary(replay_history(feed, runs)) == EXPECTED
+    again = replay_run_by_run(spark, feed, runs, work)
+    assert rows_of(again) == rows_of(stepped)

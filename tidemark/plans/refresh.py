@@ -164,6 +164,31 @@ def replay_history(feed: DataFrame, runs: DataFrame, leftover_step: int = 2**62)
     return rows.join(step_of, "_commit_version", "left").select(*HISTORY_COLUMNS, "applied_run")
 
 
+def replay_run_by_run(spark: SparkSession, feed: DataFrame, runs: DataFrame, work_dir: str) -> DataFrame:
+    """Apply the feed one run at a time exactly as the scheduled job does: each run's
+    versions go through one incremental step and the history is written after every
+    run to ``<work_dir>/after_run=<id>``; rerunning with the same folder resumes after
+    the last run written. Versions in no run's range form a final step.
+
+    This is one job per run, meant for replays that need each run's state; the
+    incremental cursor skips any version at or below one already applied.
+    """
+    ranged = runs.where(F.col("first_version").isNotNull() & F.col("last_version").isNotNull())
+    version_run = (ranged.select("run_id", F.explode(F.sequence("first_version", "last_version"))
+                                 .alias("_commit_version"))
+                         .groupBy("_commit_version").agg(F.min("run_id").alias("_run")))
+    leftover = 2**62
+    steps = [r[0] for r in version_run.select("_run").distinct().orderBy("_run").collect()] + [leftover]
+    tagged = feed.join(version_run, "_commit_version", "left").withColumn(
+        "_run", F.coalesce("_run", F.lit(leftover).cast("long")))
+    history = scd2.empty_history(spark)
+    for step in steps:
+        rows = tagged.where(F.col("_run") == F.lit(step)).select(*CHANGE_FEED.fieldNames())
+        history = write_step(spark, f"{work_dir}/after_run={step}",
+                             lambda h=history, r=rows: scd2.apply_changes(h, r), schema=HISTORY)
+    return history
+
+
 def replay_feed_by_run(spark: SparkSession, root: str) -> DataFrame:
     """Replay the feed run by run from an empty history; the history is written once,
     partitioned by the run that added each row, so each run's additions are their own
