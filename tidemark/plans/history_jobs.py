@@ -15,7 +15,8 @@ from tidemark.functions.timeutil import utc_ts
 from tidemark.operators import reports, scd2
 from tidemark.operators.feed import max_version
 from tidemark.session import materialize, report
-from tidemark.sources.schemas import KEY
+from tidemark.operators.windows import dense_numbers
+from tidemark.sources.schemas import KEY, VALUE_COLUMNS
 from tidemark.sources.tables import read_table
 
 
@@ -71,8 +72,8 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     history = read_table(spark, root, "feature_history")
     marks = scd2.read_marks(history)
     images = scd2.pending_images(feed, marks.last_version)
-    numbered = scd2.dense_numbers(images, minor=KEY, out="surrogate_key", major="_commit_version",
-                                  tiebreak=scd2.VALUE_COLUMNS, offset=marks.max_surrogate_key)
+    numbered = dense_numbers(images, minor=KEY, out="surrogate_key", major="_commit_version",
+                             tiebreak=VALUE_COLUMNS, offset=marks.max_surrogate_key)
     return numbered.select(KEY, "_commit_version", "surrogate_key")
 
 
@@ -137,8 +138,9 @@ FROM feature_history h LEFT JOIN f ON h.core_feature_id = f.core_feature_id
 """
 
 
-def _apply_sql() -> str:
-    return f"""
+# One incremental step: close the current rows of keys with unseen images, then append
+# the unseen images chained by version and numbered above the largest surrogate key.
+SCD2_APPLY_SQL = f"""
 WITH m AS (SELECT coalesce(max(surrogate_key), 0) AS m, max(_commit_version) AS c FROM feature_history),
 d AS (
   SELECT DISTINCT {_IDENTITY_SQL} FROM change_feed, m
@@ -176,8 +178,6 @@ def scd2_apply(spark: SparkSession, root: str) -> DataFrame:
     return materialize(spark, scd2.apply_changes(history, feed), "history-apply")
 
 
-SCD2_APPLY_SQL = _apply_sql()
-
 
 def scd2_initial_load(spark: SparkSession, root: str) -> DataFrame:
     """Seed an empty history from the current table; rejected keys go to a side output."""
