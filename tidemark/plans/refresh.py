@@ -29,7 +29,7 @@ from tidemark.operators.feed import capture_changes, max_version
 from tidemark.operators.updates import apply_updates
 from tidemark.session import new_location
 from tidemark.sources.schemas import CHANGE_FEED, FEATURES, HISTORY, HISTORY_COLUMNS, KEY
-from tidemark.sources.tables import append_version, read_table
+from tidemark.sources.tables import append_version, range_for_partitioned_write, read_table
 
 NEWS_ASSIGNMENTS = {"core_feature_news": "response_text", "news_updated": "responded_at"}
 
@@ -47,6 +47,8 @@ def write_step(spark: SparkSession, path: str, build: Callable[[], DataFrame], s
     """Write ``build()`` to ``path`` unless a completed write is already there; return it read back."""
     if not _complete(spark, path):
         df = build()
+        if partition_by:
+            df = range_for_partitioned_write(df, partition_by)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -87,9 +87,18 @@ def append_version(changes: DataFrame, feed_path: str) -> None:
     Each call writes whole versions in one job; a version folder becomes visible to
     readers with the committed job, never half-written.
     """
-    # Range partitioning on (version, key) puts each small version in one task (one file
-    # per version) while a very large version, such as an initial load, is split across
-    # several tasks instead of landing in one.
-    ordered = changes.repartitionByRange("_commit_version", "core_feature_id")
+    ordered = range_for_partitioned_write(changes, ["_commit_version", "core_feature_id"])
     ordered.write.mode("append").partitionBy("_commit_version").parquet(feed_path)
 
+
+def range_for_partitioned_write(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Range-partition rows before a write partitioned by ``columns[0]``.
+
+    Each small partition value lands in one task (one file per folder) while a very large
+    one, such as an initial load, is split across tasks. The partition count is explicit
+    (four per core) so the many small folders are written in parallel instead of being
+    coalesced into a single task that creates every file in turn.
+    """
+    parts = max(1, 4 * df.sparkSession.sparkContext.defaultParallelism)
+    return df.repartitionByRange(parts, *columns)
+
