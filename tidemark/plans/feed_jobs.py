@@ -313,7 +313,7 @@ def ingest_change_feed(spark: SparkSession, root: str) -> DataFrame:
     clean, quarantine = ops.clean_feed(raw)
     materialize(spark, quarantine, "feed-quarantine")
     path = new_location(spark, "feed-clean")
-    append_version(clean, path)
+    append_version(clean, path, many_versions=True)
     return read_path(spark, path, CHANGE_FEED)
 
 

@@ -81,13 +81,17 @@ def scan_table(spark: SparkSession, source: str, order_by: list[str] | None = No
     return df.orderBy(*order_by) if order_by else df
 
 
-def append_version(changes: DataFrame, feed_path: str) -> None:
+def append_version(changes: DataFrame, feed_path: str, many_versions: bool = False) -> None:
     """Append change rows to a feed folder partitioned by ``_commit_version``.
 
     Each call writes whole versions in one job; a version folder becomes visible to
-    readers with the committed job, never half-written.
+    readers with the committed job, never half-written. With ``many_versions`` (bulk
+    loads) the folders are written in parallel; otherwise adaptive execution sizes the
+    tasks of the few versions by their data.
     """
-    ordered = range_for_partitioned_write(changes, ["_commit_version", "core_feature_id"])
+    columns = ["_commit_version", "core_feature_id"]
+    ordered = (range_for_partitioned_write(changes, columns) if many_versions
+               else changes.repartitionByRange(*columns))
     ordered.write.mode("append").partitionBy("_commit_version").parquet(feed_path)
 
 
