@@ -25,9 +25,19 @@ def fold_name(value: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFKC", value).split()).lower()
 
 
-@F.pandas_udf(T.StringType())
-def fold_name_udf(values: pd.Series) -> pd.Series:
-    return values.map(fold_name, na_action="ignore")
+def fold_name_udf(column: Column) -> Column:
+    """``fold_name`` as an Arrow-batched pandas UDF over a string column.
+
+    The function shipped to Python workers is built here and refers to nothing in this
+    package, so it is serialised by value and workers need not have the package
+    installed.
+    """
+    def fold(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return values.map(lambda v: " ".join(ud.normalize("NFKC", v).split()).lower(), na_action="ignore")
+
+    return F.pandas_udf(fold, T.StringType())(column)
 
 
 def with_folded(df: DataFrame, column: str, out: str) -> DataFrame:
