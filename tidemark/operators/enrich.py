@@ -166,24 +166,37 @@ def enrich_in_waves(prompts: DataFrame, provider: Provider, as_of: datetime, run
                     timeout_s: float = 300.0, options: dict | None = None, key: str = KEY) -> DataFrame:
     """``enrich_rows`` over a large work list in waves of about ``rows_per_wave`` keys.
 
-    Keys are assigned to waves by a hash, and each wave is one job with the concurrency
-    cap whose answers are written to ``<work_dir>/wave=<i>`` before the next wave starts.
+    Keys are assigned to waves by a hash and the work list is staged once under
+    ``<work_dir>/prompts``, one folder per wave; each wave then reads only its folder and
+    is one job with the concurrency cap whose answers are written to
+    ``<work_dir>/wave=<i>`` before the next wave starts.
     A lost executor therefore repeats at most part of one wave, and a restart skips the
     waves already written, so calls already answered are not made again.
     """
     spark = prompts.sparkSession
-    total = prompts.count()
-    waves = max(1, -(-total // max(1, rows_per_wave)))
-    tagged = prompts.withColumn("_wave", F.pmod(F.xxhash64(F.col(key)), F.lit(waves)))
-    for wave in range(waves):
-        path = f"{work_dir.rstrip('/')}/wave={wave}"
+    root = work_dir.rstrip("/")
+    staged_path = f"{root}/prompts"
+    try:
+        staged = spark.read.parquet(staged_path)
+    except AnalysisException:
+        # Stage the work list once, one folder per wave, so each wave reads only its own
+        # rows (partition pruning) instead of recomputing the whole list.
+        total = prompts.count()
+        waves = max(1, -(-total // max(1, rows_per_wave)))
+        tagged = prompts.withColumn("_wave", F.pmod(F.xxhash64(F.col(key)), F.lit(waves)))
+        parts = max(1, 4 * spark.sparkContext.defaultParallelism)
+        tagged.repartitionByRange(parts, "_wave", key).write.partitionBy("_wave").parquet(staged_path)
+        staged = spark.read.parquet(staged_path)
+    waves = sorted(r[0] for r in staged.select("_wave").distinct().collect())
+    for wave in waves:
+        path = f"{root}/wave={wave}"
         try:
             spark.read.parquet(path).limit(0).collect()
             continue
         except AnalysisException:  # not written yet, or not completed: run this wave
             pass
-        batch = tagged.where(F.col("_wave") == F.lit(wave)).drop("_wave")
+        batch = staged.where(F.col("_wave") == F.lit(wave)).drop("_wave")
         answers = enrich_rows(batch, provider, as_of, run_id, concurrency, threads_per_partition,
                               timeout_s, options, key)
         answers.write.mode("overwrite").parquet(path)
-    return spark.read.schema(RAW_RESPONSES).parquet(*[f"{work_dir.rstrip('/')}/wave={w}" for w in range(waves)])
+    return spark.read.schema(RAW_RESPONSES).parquet(*[f"{root}/wave={w}" for w in waves])
