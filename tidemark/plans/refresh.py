@@ -179,15 +179,21 @@ def replay_run_by_run(spark: SparkSession, feed: DataFrame, runs: DataFrame, wor
     version_run = (ranged.select("run_id", F.explode(F.sequence("first_version", "last_version"))
                                  .alias("_commit_version"))
                          .groupBy("_commit_version").agg(F.min("run_id").alias("_run")))
-    leftover = 2**62
-    steps = [r[0] for r in version_run.select("_run").distinct().orderBy("_run").collect()] + [leftover]
-    tagged = feed.join(version_run, "_commit_version", "left").withColumn(
-        "_run", F.coalesce("_run", F.lit(leftover).cast("long")))
+    # One row per run (its version range): a commit-log-sized list that drives the steps.
+    spans = version_run.groupBy("_run").agg(F.min("_commit_version"), F.max("_commit_version")).orderBy("_run")
     history = scd2.empty_history(spark)
-    for step in steps:
-        rows = tagged.where(F.col("_run") == F.lit(step)).select(*CHANGE_FEED.fieldNames())
-        history = write_step(spark, f"{work_dir}/after_run={step}",
+    cols = CHANGE_FEED.fieldNames()
+    for run, lo, hi in [tuple(r) for r in spans.collect()]:
+        # The literal range reaches the scan (pruning a version-partitioned feed); the
+        # semi-join keeps exactly the versions this run owns.
+        rows = (feed.where(F.col("_commit_version").between(F.lit(lo), F.lit(hi)))
+                    .join(version_run.where(F.col("_run") == F.lit(run)), "_commit_version", "left_semi")
+                    .select(*cols))
+        history = write_step(spark, f"{work_dir}/after_run={run}",
                              lambda h=history, r=rows: scd2.apply_changes(h, r), schema=HISTORY)
+    rest = feed.join(version_run, "_commit_version", "left_anti").select(*cols)
+    history = write_step(spark, f"{work_dir}/after_run={2**62}",
+                         lambda h=history, r=rest: scd2.apply_changes(h, r), schema=HISTORY)
     return history
 
 
