@@ -72,3 +72,11 @@ def test_plain_and_blocked_paths_agree(spark):
                                 hot_rows=20)
     plain = position_and_next(df, "k", ["v", "ts", "t"], "ts", "pos", "nxt", block_of="v", block_width=5)
     assert sorted(map(tuple, blocked.collect())) == sorted(map(tuple, plain.collect()))
+
+
+def test_dense_numbers_across_version_groups(spark):
+    versions = [1, 4095, 4096, 4097, 8191, 8192, 12000, 50000]
+    rows = sorted((v, k, 0) for v in versions for k in range(1, 4))
+    df = spark.createDataFrame([(k, v, t) for v, k, t in rows], "k long, v long, t int").repartition(5)
+    got = dense_numbers(df, minor="k", out="n", major="v", tiebreak=["t"], offset=7, buckets=2).collect()
+    assert {(r.v, r.k, r.t): r.n for r in got} == {row: 8 + i for i, row in enumerate(rows)}

@@ -148,10 +148,18 @@ def dense_numbers(df: DataFrame, minor: str, out: str, major: str | None = None,
     block = ([major] if major else []) + ["_kb"]
     counts = rows.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
     if major:
-        # Offsets of each major value: a running sum over one row per major value.
-        majors = counts.groupBy(major).agg(F.sum("_n").alias("_mn"))
-        majors = majors.select(major, F.coalesce(
-            F.sum("_mn").over(Window.orderBy(major).rowsBetween(*_ALL_BEFORE)), F.lit(0)).alias("_moff"))
+        # Offsets of each major value: a running sum over one row per major value, done
+        # in two levels (groups of 4,096 consecutive values, then within each group) so
+        # only a table of group totals is ordered without a partition key.
+        majors = (counts.groupBy(major).agg(F.sum("_n").alias("_mn"))
+                        .withColumn("_mg", F.floor(F.col(major) / F.lit(4096))))
+        groups = majors.groupBy("_mg").agg(F.sum("_mn").alias("_gn"))
+        groups = groups.select("_mg", F.coalesce(
+            F.sum("_gn").over(Window.orderBy("_mg").rowsBetween(*_ALL_BEFORE)), F.lit(0)).alias("_goff"))
+        majors = majors.select(major, "_mg", F.coalesce(
+            F.sum("_mn").over(Window.partitionBy("_mg").orderBy(major).rowsBetween(*_ALL_BEFORE)),
+            F.lit(0)).alias("_inoff"))
+        majors = majors.join(groups, "_mg").select(major, (F.col("_goff") + F.col("_inoff")).alias("_moff"))
         within = counts.select(major, "_kb", F.coalesce(
             F.sum("_n").over(Window.partitionBy(major).orderBy("_kb").rowsBetween(*_ALL_BEFORE)),
             F.lit(0)).alias("_koff"))
