@@ -49,7 +49,7 @@ def summary(history):
 
 
 def rows_of(history):
-    return sorted(tuple(r) for r in history.select(*HISTORY_COLUMNS).collect())
+    return sorted((tuple(r) for r in history.select(*HISTORY_COLUMNS).collect()), key=repr)
 
 
 def test_worked_example_full_rebuild(spark):
