@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import mixing, pii, quality, sharding
+from tidemark.llm import minhash, mixing, packing, pii, quality, repeats, scoring, secrets, sharding
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -49,3 +49,34 @@ def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
         "doc_id",
         *[_count_of("exact", kind).alias(f"n_{kind}") for kind in pii.KINDS],
         F.sha2(span_list(F.col("exact")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def find_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document: exact spans counted by kind, and all spans."""
+    found = secrets.find(_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", *[_count_of("exact", kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        F.sha2(span_list(F.col("exact")), 256).alias("base_sha256"), span_list(F.col("spans")).alias("spans"))
+
+
+def pack_documents(spark: SparkSession, root: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Every document's tokens packed into sequences of 4,096, one row per piece."""
+    return packing.pack(_table(spark, root, "documents"), tokenizer_file).drop("token_ids")
+
+
+def score_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The log10 chance of every document's text, learned from six sevenths of the documents."""
+    docs = _table(spark, root, "documents")
+    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7
+    return scoring.score(docs, fold != 2, scoring.in_blocks(docs))
+
+
+def group_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near copies by four-word shingles, one document kept of each."""
+    return minhash.near_duplicates(_table(spark, root, "documents"), size=4)
+
+
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 200-byte passages that occur elsewhere too."""
+    found = repeats.remove_repeats(_table(spark, root, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
