@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import minhash, mixing, packing, pii, quality, repeats, scoring, secrets, sharding
+from tidemark.llm import minhash, mixing, packing, pii, quality, repeats, scoring, secrets, sharding, vectors
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -80,3 +80,8 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without the 200-byte passages that occur elsewhere too."""
     found = repeats.remove_repeats(_table(spark, root, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding's near copies of the same label, one vector kept of each group."""
+    return vectors.near_duplicates(_table(spark, root, "embeddings"))
