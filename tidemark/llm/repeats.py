@@ -23,7 +23,7 @@ from tidemark.session import cut_lineage
 LENGTH = 200
 ANCHOR = 40
 POSITION_BITS = 28  # of a sliding minimum; the rest holds the hash
-SHARD_PIECES = 20_000
+SHARD_PIECES = 4_000
 
 _rng = np.random.default_rng(77)
 BYTE_VALUES = _rng.integers(1 << 63, size=256, dtype=np.uint64)
