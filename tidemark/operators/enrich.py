@@ -16,12 +16,13 @@ from datetime import datetime
 from typing import Callable, Iterator
 
 import pandas as pd
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.functions import gate
 from tidemark.functions.timeutil import utc_text
+from tidemark.session import is_complete
 from tidemark.sources.schemas import KEY, RAW_RESPONSES
 
 # Request text sent for each feature row. Placeholders are filled with the stored
@@ -176,27 +177,24 @@ def enrich_in_waves(prompts: DataFrame, provider: Provider, as_of: datetime, run
     spark = prompts.sparkSession
     root = work_dir.rstrip("/")
     staged_path = f"{root}/prompts"
-    try:
-        staged = spark.read.parquet(staged_path)
-    except AnalysisException:
+    if not is_complete(spark, staged_path):
         # Stage the work list once, one folder per wave, so each wave reads only its own
         # rows (partition pruning) instead of recomputing the whole list.
         total = prompts.count()
         waves = max(1, -(-total // max(1, rows_per_wave)))
         tagged = prompts.withColumn("_wave", F.pmod(F.xxhash64(F.col(key)), F.lit(waves)))
         parts = max(1, 4 * spark.sparkContext.defaultParallelism)
-        tagged.repartitionByRange(parts, "_wave", key).write.partitionBy("_wave").parquet(staged_path)
-        staged = spark.read.parquet(staged_path)
+        tagged.repartitionByRange(parts, "_wave", key).write.mode("overwrite").partitionBy("_wave").parquet(staged_path)
+    staged = spark.read.schema(T.StructType([*prompts.schema.fields, T.StructField("_wave", T.LongType())])).parquet(staged_path)
     waves = sorted(r[0] for r in staged.select("_wave").distinct().collect())
     for wave in waves:
         path = f"{root}/wave={wave}"
-        try:
-            spark.read.parquet(path).limit(0).collect()
+        if is_complete(spark, path):
             continue
-        except AnalysisException:  # not written yet, or not completed: run this wave
-            pass
         batch = staged.where(F.col("_wave") == F.lit(wave)).drop("_wave")
         answers = enrich_rows(batch, provider, as_of, run_id, concurrency, threads_per_partition,
                               timeout_s, options, key)
         answers.write.mode("overwrite").parquet(path)
+    if not waves:
+        return spark.createDataFrame([], RAW_RESPONSES)
     return spark.read.schema(RAW_RESPONSES).parquet(*[f"{root}/wave={w}" for w in waves])

@@ -13,7 +13,7 @@ from tidemark.operators.windows import previous_source_value
 from tidemark.session import cut_lineage, materialize, new_location
 from tidemark.sources.schemas import CHANGE_COLUMNS, CHANGE_TYPES, FEATURE_COLUMNS, KEY, VALUE_COLUMNS
 from tidemark.sources.schemas import CHANGE_FEED
-from tidemark.sources.tables import append_version, read_path, read_table
+from tidemark.sources.tables import append_version, read_path, read_table, replace_version
 
 _IDENTITY_SQL = ("core_feature_id, car_manufacturer, car_name, car_model, core_feature, core_feature_news, "
                  "news_updated, _change_type, _commit_version, _commit_timestamp")
@@ -271,7 +271,7 @@ def capture_changes(spark: SparkSession, root: str, before_time: str = "2025-07-
     before = ops.snapshot_at_version(feed, cut)
     captured = ops.capture_changes(before, features, top + 1, utc_ts(committed_at))
     path = new_location(spark, "feed-capture")
-    append_version(captured.changes, path)
+    replace_version(captured.changes, path, top + 1)
     materialize(spark, captured.rejected, "feed-capture-rejected")
     cols = FEATURE_COLUMNS + ["_change_type", "_commit_version", "_commit_timestamp"]
     return spark.read.parquet(path).select(*[F.col(c).cast(CHANGE_FEED[c].dataType) for c in cols])

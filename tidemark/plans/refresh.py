@@ -5,8 +5,10 @@ One cycle takes the run's answers and:
 1. chooses one answer per key and gates it, and writes the run status;
 2. applies the accepted answers to the feature table and writes the new table version
    (the previous version stays readable);
-3. diffs old and new table into the changes of one new feed version and writes them;
-4. applies that version to the history and writes the new history.
+3. writes the rows it updated, before and after, as one new feed version; rows of keys
+   that several different rows hold have no single image and go to ``rejected`` instead;
+4. applies every feed version that the history lacks, the new one last, and writes the
+   new history.
 
 Every step writes to its own folder under the cycle's work folder and is skipped when
 that folder is already complete, so a restart after a failure resumes at the failed
@@ -18,34 +20,25 @@ from __future__ import annotations
 
 from typing import Callable, NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import enrich, scd2
 from tidemark.plans.answer_jobs import CHOSEN_SQL
 from tidemark.plans.history_jobs import SCD2_FULL_REBUILD_SQL
-from tidemark.operators.feed import capture_changes, max_version
+from tidemark.operators.feed import capture_changes, max_version, unique_rows
 from tidemark.operators.updates import apply_updates
-from tidemark.session import new_location
-from tidemark.sources.schemas import CHANGE_FEED, FEATURES, HISTORY, HISTORY_COLUMNS, KEY
-from tidemark.sources.tables import append_version, range_for_partitioned_write, read_table
+from tidemark.session import is_complete, new_location
+from tidemark.sources.schemas import CHANGE_FEED, FEATURE_COLUMNS, FEATURES, HISTORY, HISTORY_COLUMNS, KEY
+from tidemark.sources.tables import range_for_partitioned_write, read_table, replace_version
 
 NEWS_ASSIGNMENTS = {"core_feature_news": "response_text", "news_updated": "responded_at"}
 
 
-def _complete(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def write_step(spark: SparkSession, path: str, build: Callable[[], DataFrame], schema=None,
                partition_by: list[str] | None = None) -> DataFrame:
     """Write ``build()`` to ``path`` unless a completed write is already there; return it read back."""
-    if not _complete(spark, path):
+    if not is_complete(spark, path):
         df = build()
         if partition_by:
             df = range_for_partitioned_write(df, partition_by)
@@ -67,31 +60,32 @@ class CycleResult(NamedTuple):
 
 
 def refresh_cycle(spark: SparkSession, features: DataFrame, answers: DataFrame, history: DataFrame,
-                  version: int, work_dir: str, feed_dir: str) -> CycleResult:
-    """Run one cycle for one run's answers; ``version`` is the new feed version."""
+                  version: int, work_dir: str, feed_dir: str, feed: DataFrame | None = None) -> CycleResult:
+    """Run one cycle for one run's answers; ``version`` is the new feed version and ``feed``
+    holds the versions before it, some of which the history may not have seen yet."""
     gated = enrich.with_text_and_outcome(answers.where(F.col(KEY).isNotNull()))
-    chosen_path = f"{work_dir}/chosen"
-    chosen = write_step(spark, chosen_path, lambda: enrich.choose_answers(gated, [KEY]))
+    chosen = write_step(spark, f"{work_dir}/chosen", lambda: enrich.choose_answers(gated, [KEY]))
     status = write_step(spark, f"{work_dir}/status", lambda: enrich.run_status(chosen))
     updates = chosen.where(F.col("outcome") == "updated")
     table = write_step(spark, f"{work_dir}/table", lambda: apply_updates(features, updates, NEWS_ASSIGNMENTS),
                        schema=FEATURES)
-    committed = chosen.agg(F.max("responded_at")).first()[0]
-
-    def diff() -> DataFrame:
-        at = F.lit(committed).cast("timestamp") if committed is not None else F.current_timestamp()
-        return capture_changes(features, table, version, at).changes
-
-    changes_path = f"{work_dir}/changes"
-    changes = write_step(spark, changes_path, diff)
-    if not _complete(spark, f"{feed_dir}/_commit_version={version}"):
-        append_version(changes, feed_dir)
-    feed_rows = changes.withColumn("arrived_at", F.col("_commit_timestamp"))
+    committed = F.lit(chosen.agg(F.max("responded_at")).first()[0]).cast("timestamp")
+    single, several = unique_rows(features.select(*FEATURE_COLUMNS).join(updates.select(KEY), KEY, "left_semi")
+                                          .select(*FEATURE_COLUMNS))
+    write_step(spark, f"{work_dir}/rejected", lambda: several)
+    changes = write_step(spark, f"{work_dir}/changes", lambda: capture_changes(
+        single, apply_updates(single, updates, NEWS_ASSIGNMENTS), version, committed).changes)
+    if not is_complete(spark, f"{feed_dir}/_commit_version={version}"):
+        replace_version(changes, feed_dir, version)
+    columns = CHANGE_FEED.fieldNames()
+    pending = changes.withColumn("arrived_at", F.col("_commit_timestamp")).select(*columns)
+    if feed is not None:
+        pending = feed.select(*columns).unionByName(pending)
 
     def advance() -> DataFrame:
         if history.isEmpty():
             return scd2.initial_load(table, version).history
-        return scd2.apply_changes(history, feed_rows.select(*CHANGE_FEED.fieldNames()))
+        return scd2.apply_changes(history, pending)
 
     new_history = write_step(spark, f"{work_dir}/history", advance, schema=HISTORY)
     return CycleResult(table, changes, new_history, status)
@@ -100,14 +94,14 @@ def refresh_cycle(spark: SparkSession, features: DataFrame, answers: DataFrame,
 def refresh_with_provider(spark: SparkSession, features: DataFrame, history: DataFrame, provider,
                           run_id: int, version: int, as_of, work_dir: str, feed_dir: str,
                           concurrency: int = 10, options: dict | None = None,
-                          rows_per_wave: int = 100_000) -> CycleResult:
+                          rows_per_wave: int = 100_000, feed: DataFrame | None = None) -> CycleResult:
     """One full cycle that calls ``provider`` for every keyed row instead of reading
     recorded answers. Calls run in waves whose answers are written before anything reads
     them, so a restart reuses them and makes no new calls; the rest is ``refresh_cycle``."""
     prompts = enrich.render_prompts(features).dropDuplicates([KEY])
     answers = enrich.enrich_in_waves(prompts, provider, as_of, run_id, f"{work_dir}/answers",
                                      rows_per_wave=rows_per_wave, concurrency=concurrency, options=options)
-    return refresh_cycle(spark, features, answers, history, version, work_dir, feed_dir)
+    return refresh_cycle(spark, features, answers, history, version, work_dir, feed_dir, feed)
 
 
 def refresh_run(spark: SparkSession, root: str, run_id: int = 366) -> DataFrame:
@@ -118,7 +112,7 @@ def refresh_run(spark: SparkSession, root: str, run_id: int = 366) -> DataFrame:
     feed = read_table(spark, root, "change_feed")
     version = (max_version(feed) or 0) + 1
     work = new_location(spark, f"refresh-run-{run_id}")
-    result = refresh_cycle(spark, features, answers, history, version, f"{work}/run={run_id}", f"{work}/feed")
+    result = refresh_cycle(spark, features, answers, history, version, f"{work}/run={run_id}", f"{work}/feed", feed)
     return result.table
 
 
@@ -133,8 +127,9 @@ def refresh_backlog_cycles(spark: SparkSession, root: str, run_ids: list[int], w
     for run_id in run_ids:
         version += 1
         answers = raw.where(F.col("run_id") == F.lit(run_id))
-        result = refresh_cycle(spark, features, answers, history, version, f"{work}/run={run_id}", f"{work}/feed")
+        result = refresh_cycle(spark, features, answers, history, version, f"{work}/run={run_id}", f"{work}/feed", feed)
         features, history = result.table, result.history
+        feed = feed.unionByName(result.changes.withColumn("arrived_at", F.col("_commit_timestamp")).select(*feed.columns))
     return features
 
 

@@ -48,6 +48,12 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tidemark/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` was committed: its ``_SUCCESS`` marker is there."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a DataFrame in a single job.
 

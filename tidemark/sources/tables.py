@@ -95,6 +95,15 @@ def append_version(changes: DataFrame, feed_path: str, many_versions: bool = Fal
     ordered.write.mode("append").partitionBy("_commit_version").parquet(feed_path)
 
 
+def replace_version(changes: DataFrame, feed_path: str, version: int) -> None:
+    """Write one version's change rows to its own folder of a feed, replacing an earlier try.
+
+    A repeated write leaves the version there once, and a version without changes is a
+    folder with a schema and no rows.
+    """
+    changes.drop("_commit_version").write.mode("overwrite").parquet(f"{feed_path}/_commit_version={version}")
+
+
 def range_for_partitioned_write(df: DataFrame, columns: list[str]) -> DataFrame:
     """Range-partition rows before a write partitioned by ``columns[0]``.
 
