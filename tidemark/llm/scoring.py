@@ -65,31 +65,48 @@ def _sum_by_key(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[starts], np.add.reduceat(n, starts) if len(starts) else n
 
 
+def _block_counts(rows: pa.RecordBatch) -> tuple[pa.Table, tuple[np.ndarray, np.ndarray]]:
+    """Words and byte runs of some rows with their counts in training texts (0: only others have them)."""
+    train = rows.column("train").to_numpy(zero_copy_only=False)
+    words = text_words(rows.column("text"))
+    coded = words.flatten().dictionary_encode()
+    in_train = np.repeat(train, pc.list_value_length(words).to_numpy(zero_copy_only=False))
+    n = np.bincount(coded.indices.to_numpy(zero_copy_only=False), in_train, len(coded.dictionary))
+    runs, starts, valid = byte_runs(words)
+    flag = np.repeat(train, np.diff(np.append(starts, len(runs))))
+    marked = np.sort(((runs << 1) | flag)[valid])
+    at = np.flatnonzero(np.concatenate([[True], marked[1:] != marked[:-1]]))
+    counted = pa.table({"word": pa.concat_arrays([coded.dictionary, pa.array([END])]),
+                        "n": np.append(n, train.sum()).astype(np.int64)})
+    return counted, _sum_by_key(marked[at] >> 1, np.diff(np.append(at, len(marked))) * (marked[at] & 1))
+
+
 def _count(batches):
-    """Words and byte runs of each block with their counts in training texts (0: only others have them)."""
+    """Each block's words and byte runs, once for all of the block that this task reads."""
+    words: dict[int, list] = {}
+    runs: dict[int, tuple] = {}
+
+    def finished(block: int) -> pa.RecordBatch:
+        table = pa.concat_tables(words.pop(block)).group_by("word").aggregate([("n", "sum")]).combine_chunks()
+        keys, totals = runs.pop(block)
+        return pa.RecordBatch.from_arrays([
+            pa.array(np.full(table.num_rows + len(keys), block)),
+            pa.concat_arrays([*table.column("word").chunks, pa.nulls(len(keys), pa.string())]),
+            pa.concat_arrays([pa.nulls(table.num_rows, pa.int64()), pa.array(keys)]),
+            pa.concat_arrays([*table.column("n_sum").chunks, pa.array(totals.astype(np.int64))]),
+        ], ["block", "word", "run", "n"])
+
     for batch in batches:
         for part in slices(batch, "text"):
             blocks = part.column("block").to_numpy()
-            for block in np.unique(blocks):
-                own = part.filter(pa.array(blocks == block))
-                train = own.column("train").to_numpy(zero_copy_only=False)
-                words = text_words(own.column("text"))
-                sizes = pc.list_value_length(words).to_numpy(zero_copy_only=False)
-                coded = words.flatten().dictionary_encode()
-                in_train = np.repeat(train, sizes)
-                n = np.bincount(coded.indices.to_numpy(zero_copy_only=False), in_train, len(coded.dictionary))
-                runs, starts, valid = byte_runs(words)
-                flag = np.repeat(train, np.diff(np.append(starts, len(runs))))
-                marked = np.sort(((runs << 1) | flag)[valid])
-                at = np.flatnonzero(np.concatenate([[True], marked[1:] != marked[:-1]]))
-                keys, totals = _sum_by_key(marked[at] >> 1, np.diff(np.append(at, len(marked))) * (marked[at] & 1))
-                n_words, rows = len(coded.dictionary) + 1, len(coded.dictionary) + 1 + len(keys)
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.full(rows, block)),
-                    pa.concat_arrays([coded.dictionary, pa.array([END]), pa.nulls(len(keys), pa.string())]),
-                    pa.concat_arrays([pa.nulls(n_words, pa.int64()), pa.array(keys)]),
-                    pa.array(np.concatenate([n.astype(np.int64), [int(train.sum())], totals.astype(np.int64)])),
-                ], ["block", "word", "run", "n"])
+            for block in np.unique(blocks).tolist():
+                table, found = _block_counts(part.filter(pa.array(blocks == block)))
+                words.setdefault(block, []).append(table)
+                if block in runs:
+                    found = _sum_by_key(*map(np.concatenate, zip(runs[block], found, strict=True)))
+                runs[block] = found
+    for block in list(runs):
+        yield finished(block)
 
 
 def log_chances(runs: np.ndarray, n: np.ndarray) -> np.ndarray:
