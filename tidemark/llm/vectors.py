@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import components
 from tidemark.session import cut_lineage
 
-SHARD_ROWS = 1500
-MAX_CENTROIDS = 4096  # the bounded sample that the shards are fitted on
-OVERLAP = 3
+SHARD_ROWS = 1000
+MAX_CENTROIDS = 16384  # the bounded sample that the shards are fitted on
+OVERLAP, MARGIN = 8, 0.1  # a vector joins at most so many shards, all about as near as its nearest
+APART = 0.9  # centroids of a label have a smaller cosine than this
 POOL, DEGREE, BEAM = 48, 16, 12
 SPREAD = 0.02  # how far below the limit a vector may lie and still lead on
 
@@ -29,8 +30,18 @@ def _unit(column: pa.ChunkedArray, size: int) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
+def _spread_out(x: np.ndarray) -> np.ndarray:
+    """``x`` without rows close to an earlier one kept, so that a large group of near copies has one centroid."""
+    left, kept = np.ones(len(x), bool), []
+    while left.any():
+        kept.append(int(left.argmax()))
+        left &= x @ x[kept[-1]] < APART
+        left[kept[-1]] = False
+    return x[kept]
+
+
 def _assign(centroids: dict[int, np.ndarray]):
-    """Each vector once per shard: its ``OVERLAP`` nearest centroids of the same label, the nearest first."""
+    """Each vector once per shard: its nearest centroid of the same label and others within ``MARGIN`` of it."""
     def run(batches):
         for batch in batches:
             table = pa.Table.from_batches([batch])
@@ -38,8 +49,12 @@ def _assign(centroids: dict[int, np.ndarray]):
             for label in np.unique(labels):
                 rows = np.flatnonzero(labels == label)
                 x = _unit(table.column("vector").take(pa.array(rows)), len(rows))
-                near = np.argsort(-(x @ centroids[int(label)].T), axis=1, kind="stable")[:, :OVERLAP]
-                out += [(rows, near[:, k], k == 0) for k in range(near.shape[1])]
+                sims = x @ centroids[int(label)].T
+                near = np.argsort(-sims, axis=1, kind="stable")[:, :OVERLAP]
+                sims = np.take_along_axis(sims, near, axis=1)
+                for k in range(near.shape[1]):
+                    joins = sims[:, k] >= sims[:, 0] - MARGIN
+                    out.append((rows[joins], near[joins, k], k == 0))
             for rows, shard, home in out:
                 part = table.take(pa.array(rows))
                 yield from part.append_column("shard", pa.array(shard.astype(np.int32))).append_column(
@@ -110,14 +125,17 @@ def _search(least: float):
                 back[j].append(i)
         lists = [np.union1d(a, np.array(b, np.int64)) for a, b in zip(lists, back, strict=True)]
         medoid = int((x @ x.mean(axis=0)).argmax())
-        links = [search(x, lists, medoid, i, least) for i in range(len(ids))]
-        root = np.arange(len(ids))  # the least row that links lead to
-        while True:
-            new = np.array([min(root[i], root[n].min()) if len(n) else root[i] for i, n in enumerate(links)])
-            new = new[new]
-            if (new == root).all():
-                break
-            root = new
+        # Every vector is searched for once, in the shard of its nearest centroid.
+        links = [search(x, lists, medoid, i, least) if home else np.zeros(0, np.int64)
+                 for i, home in enumerate(table.column("home").to_pylist())]
+        a, b = np.repeat(np.arange(len(ids)), [*map(len, links)]), np.concatenate(links)
+        root, before = np.arange(len(ids)), None  # the least row that links lead to
+        while before is None or (root != before).any():
+            before = root.copy()
+            lower = np.minimum(root[a], root[b])
+            np.minimum.at(root, a, lower)
+            np.minimum.at(root, b, lower)
+            root = root[root]
         return pa.table({"id": ids, "home": table.column("home"), "linked": [int(sizes[n].sum()) for n in links], "root": ids[root]})
     return run
 
@@ -144,7 +162,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     centroids: dict[int, list] = {}
     for r in sample.orderBy("id").select("label", "vector").collect():
         centroids.setdefault(r.label, []).append(r.vector)
-    units = {k: np.array(v) / np.linalg.norm(v, axis=1, keepdims=True) for k, v in centroids.items()}
+    units = {k: _spread_out(np.array(v) / np.linalg.norm(v, axis=1, keepdims=True)) for k, v in centroids.items()}
     schema = "label long, vector array<double>, id long, copies long"
     members = cut_lineage(classes.select("label", "vector", "id", "copies").mapInArrow(
         _assign(units), f"{schema}, shard int, home boolean"), "shard-members")
