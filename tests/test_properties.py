@@ -39,7 +39,7 @@ def test_history_does_not_depend_on_partition_count(spark, sf0001):
         spark.conf.set("spark.sql.shuffle.partitions", "3")
         few = multiset(scd2.full_rebuild(feed.repartition(2)))
         spark.conf.set("spark.sql.shuffle.partitions", "13")
-        many = multiset(scd2.full_rebuild(feed.repartition(11), key_buckets=5, block_width=7, hot_rows=50))
+        many = multiset(scd2.full_rebuild(feed.repartition(11), block_rows=50))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert few == many

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.timeutil import utc_date
+from tidemark.operators.windows import over_earlier
 from tidemark.sources.schemas import (CHANGE_COLUMNS, CHANGE_IDENTITY, CHANGE_TYPES, FEATURE_COLUMNS,
                                       KEY, NEW_IMAGE_TYPES, VALUE_COLUMNS)
 
@@ -167,50 +167,42 @@ def capture_changes(before: DataFrame, after: DataFrame, version: int, committed
 def late_rows(feed: DataFrame) -> DataFrame:
     """Rows that landed after some row of a larger version had already landed.
 
-    Works on a per-version table (one row per version: its earliest arrival), which is
-    metadata-sized, and joins it back by version. A row of version v arriving at a is
-    late when the earliest arrival over versions above v is before a. ``overtaken_by``
-    is the largest version with a row arriving strictly before a: an as-of lookup done
-    by arrival day (prefix maximum over earlier days, plus an equi-join on the day for
-    versions that first arrived that same day), so no range join is needed.
+    A row of version v arriving at a is late when the earliest arrival over versions above v
+    is before a. ``overtaken_by`` is the largest version with a row arriving strictly before
+    a: late arrival times and the versions' first arrivals are put in one order, hour by
+    hour, and the largest version so far is carried along.
     """
-    per_version = feed.groupBy("_commit_version").agg(F.min("arrived_at").alias("_first"))
-    above = Window.orderBy(F.col("_commit_version").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per_version = per_version.withColumn("_later_first", F.min("_first").over(above))
-    late = (feed.join(per_version.select("_commit_version", "_later_first"), "_commit_version")
-                .where(F.col("_later_first") < F.col("arrived_at"))
-                .withColumn("_day", utc_date("arrived_at")))
-    firsts = per_version.select("_commit_version", "_first", utc_date("_first").alias("_day"))
-    day_max = firsts.groupBy("_day").agg(F.max("_commit_version").alias("_day_max"))
-    days = (late.select("_day").unionByName(day_max.select("_day")).distinct()
-                .join(day_max, "_day", "left"))
-    by_day = days.select("_day", F.max("_day_max").over(
-        Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)).alias("_before_day"))
-    same_day = (late.select("_day", "arrived_at").distinct()
-                    .join(firsts.withColumnRenamed("_commit_version", "_v"), "_day")
-                    .where(F.col("_first") < F.col("arrived_at"))
-                    .groupBy("_day", "arrived_at").agg(F.max("_v").alias("_same_day")))
-    out = late.join(by_day, "_day", "left").join(same_day, ["_day", "arrived_at"], "left")
-    return out.select(
+    per_version = feed.where("_commit_version is not null").groupBy("_commit_version").agg(
+        F.min("arrived_at").alias("_first"))
+    overtaken = over_earlier(per_version, -F.col("_commit_version"), "_first", "_later_first", largest=False)
+    late = (feed.join(overtaken.select("_commit_version", "_later_first"), "_commit_version")
+                .where(F.col("_later_first") < F.col("arrived_at")))
+    times = (late.select("arrived_at", F.lit(None).cast("long").alias("_v")).distinct()
+                 .unionByName(per_version.select(F.col("_first").alias("arrived_at"), F.col("_commit_version").alias("_v")))
+                 .where("arrived_at is not null")
+                 .withColumn("_us", F.unix_micros("arrived_at")).withColumn("_hour", F.expr("_us div 3600000000")))
+    hours = over_earlier(times.groupBy("_hour").agg(F.max("_v").alias("_v")), F.col("_hour"), "_v", "_before_hour")
+    so_far = Window.partitionBy("_hour").orderBy("_us").rangeBetween(Window.unboundedPreceding, -1)
+    known = (times.withColumn("_in_hour", F.max("_v").over(so_far)).where("_v is null")
+                  .join(hours.drop("_v"), "_hour")
+                  .select("arrived_at", F.greatest("_before_hour", "_in_hour").alias("overtaken_by")))
+    return late.join(known, "arrived_at", "left").select(
         KEY, "_commit_version", "_change_type", "arrived_at",
         F.floor((F.unix_micros("arrived_at") - F.unix_micros("_commit_timestamp")) / F.lit(1_000_000))
         .cast("long").alias("delay_seconds"),
-        F.greatest("_before_day", "_same_day").cast("long").alias("overtaken_by"))
+        F.col("overtaken_by").cast("long").alias("overtaken_by"))
 
 
 def version_gaps(feed: DataFrame) -> DataFrame:
     """Maximal runs of versions in [min, max] that no row carries."""
     versions = feed.select("_commit_version").distinct()
-    w = Window.orderBy("_commit_version")
-    gaps = versions.withColumn("_prev", F.lag("_commit_version").over(w))
-    gaps = gaps.where(F.col("_commit_version") - F.col("_prev") > 1)
+    gaps = over_earlier(versions, F.col("_commit_version"), "_commit_version", "_prev").where("_commit_version - _prev > 1")
     return gaps.select(
         (F.col("_prev") + 1).alias("first_missing"),
         (F.col("_commit_version") - 1).alias("last_missing"),
         (F.col("_commit_version") - F.col("_prev") - 1).alias("missing"))
 
 
-
 def deciding_rows(feed: DataFrame) -> DataFrame:
     """Per non-NULL key, its insert, post-image or delete row of largest version (a new
     image beats a delete of the same version), with the change type and commit time."""

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.feed import unique_rows
-from tidemark.operators.windows import HOT_KEY_ROWS, dense_numbers, position_and_next
+from tidemark.operators.windows import BLOCK_ROWS, dense_numbers, position_and_next
 from tidemark.session import cut_lineage
 from tidemark.sources.schemas import (CHANGE_IDENTITY, FEATURE_COLUMNS, HISTORY, HISTORY_COLUMNS, KEY,
                                       NEW_IMAGE_TYPES, VALUE_COLUMNS)
@@ -76,14 +76,14 @@ def first_change_per_key(images: DataFrame) -> DataFrame:
         KEY, F.col("_f.v").alias("first_version"), F.col("_f.t").alias("close_at"))
 
 
-def chain_versions(images: DataFrame, block_width: int = 1024, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def chain_versions(images: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Validity intervals per key from new images: start at the commit time, end at the
     start of the key's next image by version, ``seq`` the position within the key.
     Versions decide the order; images of one key within one version are ordered by
     commit time, then by their values."""
     order = ["_commit_version", "_commit_timestamp"] + VALUE_COLUMNS
     chained = position_and_next(images, KEY, order, "_commit_timestamp", "seq", "_next_start",
-                                block_of="_commit_version", block_width=block_width, hot_rows=hot_rows)
+                                block_of="_commit_version", block_rows=block_rows)
     return chained.select(
         *FEATURE_COLUMNS, "_commit_version",
         F.col("_commit_timestamp").alias("effective_start_date"),
@@ -92,18 +92,17 @@ def chain_versions(images: DataFrame, block_width: int = 1024, hot_rows: int = H
         "seq")
 
 
-def new_history_rows(images: DataFrame, surrogate_offset: int, key_buckets: int = 32,
-                     block_width: int = 1024, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def new_history_rows(images: DataFrame, surrogate_offset: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """History rows for pending images: chained intervals plus surrogate keys
     ``offset + rank`` by (version, key), dense and independent of partitioning."""
-    chained = cut_lineage(chain_versions(images, block_width, hot_rows), "chained-versions")
-    return number_history_rows(chained, surrogate_offset, key_buckets)
+    chained = chain_versions(images, block_rows)
+    return number_history_rows(chained, surrogate_offset)
 
 
-def number_history_rows(chained: DataFrame, surrogate_offset: int, key_buckets: int = 32) -> DataFrame:
+def number_history_rows(chained: DataFrame, surrogate_offset: int) -> DataFrame:
     """Surrogate keys for chained rows (output of ``chain_versions``), in history columns."""
-    numbered = dense_numbers(chained.drop("seq"), minor=KEY, out="surrogate_key", major="_commit_version",
-                             tiebreak=VALUE_COLUMNS, offset=surrogate_offset, buckets=key_buckets)
+    numbered = dense_numbers(chained.drop("seq"), ["_commit_version", KEY], "surrogate_key",
+                             tiebreak=VALUE_COLUMNS, offset=surrogate_offset)
     return numbered.select(*HISTORY_COLUMNS)
 
 
@@ -126,8 +125,7 @@ def close_rows(history: DataFrame, firsts: DataFrame) -> DataFrame:
     return others.select(*HISTORY_COLUMNS).unionByName(closed)
 
 
-def apply_changes(history: DataFrame, feed: DataFrame, key_buckets: int = 32,
-                  block_width: int = 1024, hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def apply_changes(history: DataFrame, feed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """One incremental step: close the rows replaced by unseen new images and append the
     new versions, as one DataFrame to be written once.
 
@@ -138,18 +136,16 @@ def apply_changes(history: DataFrame, feed: DataFrame, key_buckets: int = 32,
     rows are then numbered.
     """
     marks = read_marks(history)
-    chained = cut_lineage(chain_versions(pending_images(feed, marks.last_version), block_width, hot_rows),
-                          "chained-versions")
+    chained = cut_lineage(chain_versions(pending_images(feed, marks.last_version), block_rows), "chained-versions")
     firsts = chained.where(F.col("seq") == 1).select(KEY, F.col("effective_start_date").alias("close_at"))
     kept = close_rows(history.select(*HISTORY_COLUMNS), firsts)
-    added = number_history_rows(chained, marks.max_surrogate_key, key_buckets)
+    added = number_history_rows(chained, marks.max_surrogate_key)
     return kept.unionByName(added)
 
 
-def full_rebuild(feed: DataFrame, key_buckets: int = 32, block_width: int = 1024,
-                 hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def full_rebuild(feed: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The whole history from the complete feed, ignoring any existing history."""
-    return new_history_rows(pending_images(feed, None), 0, key_buckets, block_width, hot_rows)
+    return new_history_rows(pending_images(feed, None), 0, block_rows)
 
 
 class InitialLoad(NamedTuple):
@@ -157,7 +153,7 @@ class InitialLoad(NamedTuple):
     rejected: DataFrame
 
 
-def initial_load(features: DataFrame, version: int | None, key_buckets: int = 32) -> InitialLoad:
+def initial_load(features: DataFrame, version: int | None) -> InitialLoad:
     """Seed an empty history from the current table: one current row per key, valid from
     its ``news_updated``, surrogate keys 1, 2, ... in key order.
 
@@ -165,8 +161,7 @@ def initial_load(features: DataFrame, version: int | None, key_buckets: int = 32
     rejected. ``version`` is the feed version the snapshot corresponds to.
     """
     good, bad = unique_rows(features.select(*FEATURE_COLUMNS))
-    numbered = dense_numbers(good, minor=KEY, out="surrogate_key", offset=0, buckets=key_buckets,
-                             bounds_source=features.select(KEY).where(F.col(KEY).isNotNull()))
+    numbered = dense_numbers(good, [KEY], "surrogate_key")
     history = numbered.select(
         *FEATURE_COLUMNS,
         F.col("news_updated").alias("effective_start_date"),

@@ -1,176 +1,115 @@
-"""Skew-safe positional window operations.
+"""Ordered computations that no single task has to do alone.
 
-``Window.partitionBy(key)`` sends every row of a key to one task. In a change feed one
-key can hold a large share of all rows (the busiest key holds about a tenth here, and
-we plan for a third), and a global ``Window.orderBy`` sends *all* rows to one task.
-These helpers split the ordered rows into blocks of consecutive order values, compute
-positions and successors inside each block with an ordinary window, and stitch the
-blocks together through a small per-block table (one row per block):
+``Window.partitionBy(key)`` sends every row of a key to one task, and in a change feed one
+key can hold a third of all rows; a global ``Window.orderBy`` sends *all* rows to one task.
+Here ordered rows are cut into blocks of consecutive order values, each block is an ordinary
+window of its own, and a table with one row per block carries totals across the borders:
 
-* ``position_and_next``: position of a row within its key and the next row's value,
-  with blocks of ``block_width`` consecutive versions;
-* ``dense_numbers``: 1..N over the whole DataFrame in (major, minor, tie-break) order,
-  with blocks of one major value and one quantile range of the minor value.
+* ``position_and_next`` and ``previous_source_value`` look around within a key;
+* ``over_earlier`` is a running minimum or maximum over a whole table;
+* ``dense_numbers`` numbers a whole table 1..N.
 
 Only block tables, never rows, are ordered without a partition key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ALL_BEFORE = (Window.unboundedPreceding, -1)
+from tidemark.session import cut_lineage
 
+_ALL_BEFORE = (Window.unboundedPreceding, -1)
 
-# A key is split into version blocks only when it holds more rows than this; smaller
-# keys are processed whole by one task, which is cheap at these sizes.
-HOT_KEY_ROWS = 1_000_000
-# At most this many of the largest keys are split (their list is collected to the driver).
-MAX_HOT_KEYS = 10_000
+#: About how many rows of one key a task takes.
+BLOCK_ROWS = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, min_rows: int = HOT_KEY_ROWS, max_keys: int = MAX_HOT_KEYS) -> list:
-    """Keys holding more than ``min_rows`` rows, largest first, at most ``max_keys``.
+def _in_blocks(df: DataFrame, key: str, block_of: str, block_rows: int) -> tuple[DataFrame, DataFrame]:
+    """``df`` with a block number ``_blk`` per key, and its rows of keys with several blocks.
 
-    One aggregate that combines map-side, then a top-k; the collected list is bounded by
-    ``max_keys`` whatever the data size.
+    A key gets one block per ``block_rows`` rows, each an equal range of ``block_of``. The
+    table of keys with several blocks has at most one row per ``block_rows`` rows of ``df``,
+    so it is small enough to broadcast at any size.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > F.lit(min_rows))
-    return [r[0] for r in counts.orderBy(F.col("_n").desc()).limit(max_keys).select(key).collect()]
-
+    sizes = df.groupBy(key).agg(F.count("*").alias("_n"), F.min(block_of).alias("_low"), F.max(block_of).alias("_high"))
+    large = F.broadcast(sizes.where(F.col("_n") > block_rows).select(
+        key, "_low", ((F.col("_high") - F.col("_low") + 1) / F.ceil(F.col("_n") / block_rows)).alias("_width")))
+    number = F.coalesce(F.floor((F.col(block_of) - F.col("_low")) / F.col("_width")), F.lit(0))
+    numbered = lambda how: df.join(large, key, how).withColumn("_blk", number).drop("_low", "_width")
+    return numbered("left"), numbered("inner")
 
-def _block_column(key: str, block_of: str, block_width: int, hot: list):
-    """Version block for rows of hot keys; one block (0) for every other key."""
-    return F.when(F.col(key).isin(*hot), F.floor(F.col(block_of) / F.lit(block_width))).otherwise(F.lit(0))
 
-
-def position_and_next(df: DataFrame, key: str, order: list[str], value: str,
-                      pos_col: str, next_col: str, block_of: str, block_width: int = 1024,
-                      hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+def position_and_next(df: DataFrame, key: str, order: list[str], value: str, pos_col: str, next_col: str,
+                      block_of: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``pos_col`` (1-based position within ``key`` by ``order``) and ``next_col``
     (``value`` of the following row, NULL for the last).
 
-    ``block_of`` is an integer order column (the version) whose consecutive ranges of
-    ``block_width`` values form the blocks; ``order`` must start with it. When ``value``
-    is itself one of the ``order`` columns, the block's first value is found from the
-    order columns up to it only, which keeps wide tie-break columns (long texts) out of
-    the per-block aggregate. Only keys with more than ``hot_rows`` rows are split; when
-    there are none this is a plain per-key window. Rows with a NULL key must be removed
-    first.
+    ``block_of`` is the integer column (the version) that ``order`` starts with. When
+    ``value`` is itself one of the ``order`` columns, a block's first value is found from
+    the order columns up to it only, which keeps long texts out of the block table. Rows
+    with a NULL key must be removed first.
     """
-    hot = hot_keys(df, key, hot_rows)
-    if not hot:
-        w_key = Window.partitionBy(key).orderBy(*order)
-        return (df.withColumn(pos_col, F.row_number().over(w_key).cast("int"))
-                  .withColumn(next_col, F.lead(value).over(w_key)))
-    blk = "_blk"
-    rows = df.withColumn(blk, _block_column(key, block_of, block_width, hot))
-    w_in = Window.partitionBy(key, blk).orderBy(*order)
-    rows = (rows.withColumn("_lpos", F.row_number().over(w_in))
-                .withColumn("_lnext", F.lead(value).over(w_in)))
+    rows, split = _in_blocks(df, key, block_of, block_rows)
     lead_cols = order[:order.index(value)] if value in order else order
     first = F.min(F.struct(*[F.col(c) for c in lead_cols], F.col(value).alias("_v")))
-    blocks = rows.groupBy(key, blk).agg(F.count(F.lit(1)).alias("_bn"), first.alias("_bfirst"))
-    w_blk = Window.partitionBy(key).orderBy(blk)
-    blocks = blocks.select(
-        key, blk,
-        F.coalesce(F.sum("_bn").over(w_blk.rowsBetween(*_ALL_BEFORE)), F.lit(0)).alias("_boff"),
-        F.lead(F.col("_bfirst._v")).over(w_blk).alias("_bnext"),
-    )
-    out = rows.join(blocks, on=[key, blk], how="inner")
-    return (out.withColumn(pos_col, (F.col("_boff") + F.col("_lpos")).cast("int"))
-               .withColumn(next_col, F.when(F.col("_lnext").isNotNull(), F.col("_lnext"))
-                           .otherwise(F.col("_bnext")))
-               .drop(blk, "_lpos", "_lnext", "_boff", "_bnext"))
-
-
-def previous_source_value(df: DataFrame, key: str, order: list[str], value: str, is_source: str,
-                          out: str, block_of: str, block_width: int = 1024,
-                          hot_rows: int = HOT_KEY_ROWS) -> DataFrame:
+    by_block = Window.partitionBy(key).orderBy("_blk")
+    blocks = split.groupBy(key, "_blk").agg(F.count("*").alias("_n"), first.alias("_first")).select(
+        key, "_blk", F.sum("_n").over(by_block.rowsBetween(*_ALL_BEFORE)).alias("_before"),
+        F.lead("_first._v").over(by_block).alias("_after"))
+    inside = Window.partitionBy(key, "_blk").orderBy(*order)
+    rows = rows.withColumn("_pos", F.row_number().over(inside)).withColumn("_next", F.lead(value).over(inside))
+    return rows.join(F.broadcast(blocks), [key, "_blk"], "left").withColumns({
+        pos_col: (F.coalesce("_before", F.lit(0)) + F.col("_pos")).cast("int"),
+        next_col: F.coalesce("_next", "_after"),
+    }).drop("_blk", "_pos", "_next", "_before", "_after")
+
+
+def previous_source_value(df: DataFrame, key: str, order: list[str], value: str, is_source: str, out: str,
+                          block_of: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Add ``out`` = ``value`` of the latest earlier row (by ``order``) of the same key
-    whose ``is_source`` flag is true; NULL when there is none.
-
-    Same blocking as ``position_and_next``: a forward fill inside each block of
-    consecutive ``block_of`` values, and each block's last source value carried forward
-    over the (small) per-block table. Only keys with more than ``hot_rows`` rows are
-    split; when there are none this is a plain per-key window.
-    """
-    src = F.when(F.col(is_source), F.col(value))
-    hot = hot_keys(df, key, hot_rows)
-    if not hot:
-        w_key = Window.partitionBy(key).orderBy(*order).rowsBetween(*_ALL_BEFORE)
-        return df.withColumn(out, F.last(src, ignorenulls=True).over(w_key))
-    blk = "_blk"
-    rows = df.withColumn(blk, _block_column(key, block_of, block_width, hot))
-    w_in = Window.partitionBy(key, blk).orderBy(*order).rowsBetween(*_ALL_BEFORE)
-    rows = rows.withColumn("_lprev", F.last(src, ignorenulls=True).over(w_in))
-    last_src = F.max(F.when(F.col(is_source), F.struct(*[F.col(c) for c in order], F.col(value).alias("_v"))))
-    blocks = rows.groupBy(key, blk).agg(last_src.alias("_blast"))
-    w_blk = Window.partitionBy(key).orderBy(blk).rowsBetween(*_ALL_BEFORE)
-    blocks = blocks.select(key, blk, F.last(F.col("_blast._v"), ignorenulls=True).over(w_blk).alias("_bprev"))
-    out_df = rows.join(blocks, on=[key, blk], how="inner")
-    return (out_df.withColumn(out, F.when(F.col("_lprev").isNotNull(), F.col("_lprev")).otherwise(F.col("_bprev")))
-                  .drop(blk, "_lprev", "_bprev"))
-
-
-def quantile_bounds(df: DataFrame, column: str, buckets: int, rel_error: float = 0.001) -> list[float]:
-    """Approximate quantile cut points of a numeric column (at most ``buckets - 1``).
-
-    Only the cut points come back to the driver, so the collected size is bounded by
-    ``buckets`` whatever the data size. Pass a cheap, column-pruned DataFrame.
+    whose ``is_source`` flag is true; NULL when there is none."""
+    rows, split = _in_blocks(df, key, block_of, block_rows)
+    last = F.max(F.when(F.col(is_source), F.struct(*order, F.col(value).alias("_v"))))
+    blocks = split.groupBy(key, "_blk").agg(last.alias("_last")).select(key, "_blk", F.last(
+        "_last._v", ignorenulls=True).over(Window.partitionBy(key).orderBy("_blk").rowsBetween(*_ALL_BEFORE)).alias("_before"))
+    inside = Window.partitionBy(key, "_blk").orderBy(*order).rowsBetween(*_ALL_BEFORE)
+    rows = rows.withColumn("_prev", F.last(F.when(F.col(is_source), F.col(value)), ignorenulls=True).over(inside))
+    return rows.join(F.broadcast(blocks), [key, "_blk"], "left").withColumn(
+        out, F.coalesce("_prev", "_before")).drop("_blk", "_prev", "_before")
+
+
+def over_earlier(df: DataFrame, order: Column, value: str, out: str, largest: bool = True,
+                 width: int = 4096) -> DataFrame:
+    """Add ``out`` = the largest (or smallest) ``value`` of all rows with a smaller ``order``.
+
+    ``order`` is an integer, different in every row; rows where it is NULL are left out.
+    Blocks are ranges of ``width`` order values.
     """
-    if buckets <= 1:
-        return []
-    probs = [i / buckets for i in range(1, buckets)]
-    cuts = df.select(F.col(column).cast("double").alias(column)).approxQuantile(column, probs, rel_error)
-    return sorted(set(cuts))
-
-
-def dense_numbers(df: DataFrame, minor: str, out: str, major: str | None = None,
-                  tiebreak: list[str] | None = None, offset: int = 0, buckets: int = 32,
-                  bounds_source: DataFrame | None = None) -> DataFrame:
-    """Number all rows ``offset + 1, offset + 2, ...`` in (major, minor, *tiebreak) order.
-
-    The result does not depend on partitioning: blocks are defined by data values
-    (major value, quantile range of ``minor``), block offsets are running sums over the
-    per-block counts, and rows are numbered inside their block. ``bounds_source`` may be
-    a cheaper DataFrame with the same ``minor`` distribution for the quantile pass.
+    pick, merge = (F.max, F.greatest) if largest else (F.min, F.least)
+    rows = df.withColumn("_by", order).where("_by is not null").withColumn("_blk", F.floor(F.col("_by") / width))
+    blocks = rows.groupBy("_blk").agg(pick(value).alias("_v")).select(
+        "_blk", pick("_v").over(Window.orderBy("_blk").rowsBetween(*_ALL_BEFORE)).alias("_before"))
+    inside = Window.partitionBy("_blk").orderBy("_by").rowsBetween(*_ALL_BEFORE)
+    return rows.withColumn("_in", pick(value).over(inside)).join(blocks, "_blk").withColumn(
+        out, merge("_in", "_before")).drop("_by", "_blk", "_in", "_before")
+
+
+def dense_numbers(df: DataFrame, order: list[str], out: str, tiebreak: list[str] | None = None,
+                  offset: int = 0) -> DataFrame:
+    """Number all rows ``offset + 1, offset + 2, ...`` by ``order``, then ``tiebreak``.
+
+    The rows are range-partitioned and sorted as for a global sort and stored with their
+    place in their partition; what lies in earlier partitions is added from a table with one
+    row per partition. The numbers do not depend on how many partitions there are.
     """
-    tiebreak = tiebreak or []
-    cuts = quantile_bounds(bounds_source if bounds_source is not None else df, minor, buckets)
-    minor_d = F.col(minor).cast("double")
-    if cuts:
-        kb = F.size(F.filter(F.array(*[F.lit(c) for c in cuts]), lambda b: b < minor_d))
-    else:
-        kb = F.lit(0)
-    rows = df.withColumn("_kb", kb.cast("int"))
-    block = ([major] if major else []) + ["_kb"]
-    counts = rows.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
-    if major:
-        # Offsets of each major value: a running sum over one row per major value, done
-        # in two levels (groups of 4,096 consecutive values, then within each group) so
-        # only a table of group totals is ordered without a partition key.
-        majors = (counts.groupBy(major).agg(F.sum("_n").alias("_mn"))
-                        .withColumn("_mg", F.floor(F.col(major) / F.lit(4096))))
-        groups = majors.groupBy("_mg").agg(F.sum("_mn").alias("_gn"))
-        groups = groups.select("_mg", F.coalesce(
-            F.sum("_gn").over(Window.orderBy("_mg").rowsBetween(*_ALL_BEFORE)), F.lit(0)).alias("_goff"))
-        majors = majors.select(major, "_mg", F.coalesce(
-            F.sum("_mn").over(Window.partitionBy("_mg").orderBy(major).rowsBetween(*_ALL_BEFORE)),
-            F.lit(0)).alias("_inoff"))
-        majors = majors.join(groups, "_mg").select(major, (F.col("_goff") + F.col("_inoff")).alias("_moff"))
-        within = counts.select(major, "_kb", F.coalesce(
-            F.sum("_n").over(Window.partitionBy(major).orderBy("_kb").rowsBetween(*_ALL_BEFORE)),
-            F.lit(0)).alias("_koff"))
-        offsets = within.join(majors, on=major).select(
-            major, "_kb", (F.col("_moff") + F.col("_koff")).alias("_off"))
-        order = [major, minor] + tiebreak
-    else:
-        offsets = counts.select("_kb", F.coalesce(
-            F.sum("_n").over(Window.orderBy("_kb").rowsBetween(*_ALL_BEFORE)), F.lit(0)).alias("_off"))
-        order = [minor] + tiebreak
-    rows = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(*block).orderBy(*order)))
-    out_df = rows.join(offsets, on=block, how="inner")
-    return (out_df.withColumn(out, (F.lit(offset) + F.col("_off") + F.col("_rn")).cast("long"))
-                  .drop("_kb", "_rn", "_off"))
+    placed = cut_lineage(
+        df.repartitionByRange(*order).sortWithinPartitions(*order, *(tiebreak or []))
+        .withColumn("_at", F.monotonically_increasing_id()), "ordered-rows")
+    # The upper bits of such an id are the partition, the lower 33 the row's place in it.
+    placed = placed.withColumn("_part", F.shiftright("_at", 33))
+    before = placed.groupBy("_part").agg(F.count("*").alias("_n")).select("_part", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_part").rowsBetween(*_ALL_BEFORE)), F.lit(0)).alias("_before"))
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return placed.join(F.broadcast(before), "_part").withColumn(
+        out, (F.lit(offset + 1) + F.col("_before") + place).cast("long")).drop("_at", "_part", "_before")

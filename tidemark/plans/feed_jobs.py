@@ -9,7 +9,7 @@ from tidemark.functions.text import jaccard, with_folded, word_set
 from tidemark.functions.timeutil import utc_date, utc_ts
 from tidemark.operators import feed as ops
 from tidemark.operators import reports
-from tidemark.operators.windows import previous_source_value
+from tidemark.operators.windows import over_earlier, previous_source_value
 from tidemark.session import cut_lineage, materialize, new_location
 from tidemark.sources.schemas import CHANGE_COLUMNS, CHANGE_TYPES, FEATURE_COLUMNS, KEY, VALUE_COLUMNS
 from tidemark.sources.schemas import CHANGE_FEED
@@ -157,8 +157,7 @@ def check_feed(feed: DataFrame) -> DataFrame:
     per_version = feed.groupBy("_commit_version").agg(
         F.min("_commit_timestamp").alias("lo"), F.max("_commit_timestamp").alias("hi"),
         F.count(F.lit(1)).alias("rows"))
-    earlier = Window.orderBy("_commit_version").rowsBetween(Window.unboundedPreceding, -1)
-    time_order = (per_version.withColumn("_prev_hi", F.max("hi").over(earlier))
+    time_order = (over_earlier(per_version, F.col("_commit_version"), "hi", "_prev_hi")
                   .where(F.col("lo") < F.col("_prev_hi"))
                   .select(F.lit("time_order").alias("rule"), F.lit(None).cast("long").alias(KEY),
                           "_commit_version", "rows"))
@@ -502,33 +501,14 @@ FROM change_feed WHERE _change_type IN ('insert', 'update_postimage', 'delete')
 """
 
 
-def approx_heavy_keys(spark: SparkSession, root: str, share: float = 0.01, sample_rows: int = 200_000,
-                      seed: int = 17) -> DataFrame:
+def approx_heavy_keys(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Keys holding at least ``share`` of the feed's rows, with their counts.
 
-    Candidates come from a fixed-size random sample (any key with a share of a percent
-    shows up in a sample of this size with near certainty); the candidates, at most
-    ``2 / share`` keys, are then counted exactly in one filtered pass, so no per-key
-    aggregation of the whole feed is shuffled.
+    One grouped count, combined before the shuffle, so heavy keys cost no more than others.
     """
     feed = read_table(spark, root, "change_feed").select(KEY)
-    n = feed.count()
-    if n == 0:
-        return spark.createDataFrame([], "core_feature_id bigint, rows_estimate bigint, share_estimate double")
-    fraction = min(1.0, sample_rows / n)
-    sample = feed.sample(withReplacement=False, fraction=fraction, seed=seed) if fraction < 1.0 else feed
-    s = sample.count()
-    cand = (sample.groupBy(KEY).agg(F.count(F.lit(1)).alias("c"))
-                  .where(F.col("c") >= F.lit(max(1.0, s * share / 2))).select(KEY))
-    cand_rows = cand.collect()
-    if not cand_rows:
-        return spark.createDataFrame([], "core_feature_id bigint, rows_estimate bigint, share_estimate double")
-    keys = [r[0] for r in cand_rows if r[0] is not None]
-    has_null = any(r[0] is None for r in cand_rows)
-    hit = F.col(KEY).isin(*keys) if keys else F.lit(False)
-    if has_null:
-        hit = hit | F.col(KEY).isNull()
-    counted = feed.where(hit).groupBy(KEY).agg(F.count(F.lit(1)).alias("rows_estimate"))
+    n = max(feed.count(), 1)
+    counted = feed.groupBy(KEY).agg(F.count(F.lit(1)).alias("rows_estimate"))
     return (counted.where(F.col("rows_estimate") >= F.lit(share * n))
                    .select(KEY, "rows_estimate", (F.col("rows_estimate") / F.lit(float(n))).alias("share_estimate")))
 

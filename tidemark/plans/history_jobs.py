@@ -72,7 +72,7 @@ def assign_surrogate_keys(spark: SparkSession, root: str) -> DataFrame:
     history = read_table(spark, root, "feature_history")
     marks = scd2.read_marks(history)
     images = scd2.pending_images(feed, marks.last_version)
-    numbered = dense_numbers(images, minor=KEY, out="surrogate_key", major="_commit_version",
+    numbered = dense_numbers(images, ["_commit_version", KEY], "surrogate_key",
                              tiebreak=VALUE_COLUMNS, offset=marks.max_surrogate_key)
     return numbered.select(KEY, "_commit_version", "surrogate_key")
 
