@@ -57,6 +57,23 @@ def test_groups_match_all_pairs(spark, size):
     assert all(r.kept == (i == r.component_id) for i, r in got.items())
 
 
+def test_large_group_of_independent_edits_is_one(spark):
+    rng = random.Random(12)
+    text = " ".join(f"v{rng.randrange(10**6)}" for _ in range(100))
+    texts = [text, *(edited(text, rng, 2) for _ in range(3000))]
+    got = minhash.near_duplicates(documents(spark, texts), 4).groupBy("component_id").count().collect()
+    assert [tuple(r) for r in got] == [(0, len(texts))]
+
+
+def test_links_without_a_common_bucket_are_found(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "band_keys", lambda shingles: shingles[:1].view("int64"))
+    rng = random.Random(13)
+    texts = [prose(seed, 80) for seed in range(20)]
+    texts += [edited(text, rng, 1) for text in texts]
+    got = {r.doc_id: r.component_id for r in minhash.near_duplicates(documents(spark, texts)).collect()}
+    assert got == {i: i % 20 for i in range(40)}
+
+
 def test_components(spark):
     rng = random.Random(9)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(70)]

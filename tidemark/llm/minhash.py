@@ -3,8 +3,13 @@
 A text's shingle hashes are dealt into bins by their top bits; the least hash of each bin is
 its signature, and empty bins borrow from bins picked in a random order of their own. Bands
 of the signature are bucket keys. In a bucket every text is paired with one centre only, a
-different one per band, so a bucket of n texts gives n - 1 pairs. Pairs count as links only
-after their full shingle sets are compared.
+different one per band, so a bucket of n texts gives n - 1 pairs. Buckets that still hold
+several groups get a second centre, the text that agrees with most others. Pairs count as
+links only after their full shingle sets are compared.
+
+A last join finds every link between groups that is still missing. Two similar sets share one
+of their first few shingles in any fixed order of all shingles, so only texts of different
+groups that meet in such a shingle are compared. Frequent shingles come last in the order.
 """
 
 from __future__ import annotations
@@ -24,6 +29,8 @@ BINS, BANDS = 128, 32
 _rng = np.random.default_rng(20240607)
 #: For each bin, the order in which it asks other bins for a value when it is empty.
 DONORS = np.argsort(_rng.random((BINS, BINS)), axis=1)
+#: Texts that frequent shingles are counted in (at least, and as a share), and how many shingles are kept.
+SAMPLE_TEXTS, SAMPLE_SHARE, FREQUENT = 2000, 0.001, 200_000
 FACTORS = _rng.integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -67,7 +74,20 @@ def band_keys(shingles: np.ndarray) -> np.ndarray:
     return _mix((rows * FACTORS[:rows.shape[1]]).sum(axis=1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
 
 
-def _signatures(size: int):
+def leading(shingles: np.ndarray, frequent: np.ndarray, ranks: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a sorted set, as many as it takes to share one with any set similar by ``percent``.
+
+    The order is the same for all sets: by rank for the sorted hashes ``frequent``, which come
+    last, and by hash for all others.
+    """
+    n = len(shingles) - -(-percent * len(shingles) // 100) + 1
+    if len(frequent):
+        at = np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)
+        shingles = shingles[np.argsort(np.where(frequent[at] == shingles, ranks[at], 0), kind="stable")]
+    return shingles[:n].view(np.int64)
+
+
+def _signatures(size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
     def run(batches):
         from xxhash import xxh64_intdigest
 
@@ -79,7 +99,8 @@ def _signatures(size: int):
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(same, pa.uint64()).view(pa.int64()),
                     pa.array([band_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "same", "bands"])
+                    pa.array([leading(s, frequent, ranks, percent) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                ], ["doc_id", "n_shingles", "same", "bands", "leading"])
     return run
 
 
@@ -101,6 +122,49 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
+def _frequent(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that recur in a sample of the texts, sorted, and their ranks from 1, the most frequent last."""
+    share = min(1.0, max(SAMPLE_SHARE, SAMPLE_TEXTS / max(rows.count(), 1)))
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
+    counts = rows.where(drawn).mapInArrow(_sets(size), "doc_id long, shingles array<long>").select(
+        F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 2")
+    found = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT).toArrow().column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(found)
+    return found[order], len(found) - order
+
+
+def _agreeing(keys: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (a, b) of different groups: in every bucket with several groups, all with the text that shares most buckets."""
+    placed = keys.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    several = placed.groupBy("band", "key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high")
+    inside = cut_lineage(placed.join(several.select("band", "key", "n"), ["band", "key"]), "open-buckets")
+    met = inside.groupBy("doc_id").agg(F.sum("n").alias("met"))
+    centres = inside.join(met, "doc_id").groupBy("band", "key").agg(
+        F.max_by(F.struct(F.col("doc_id").alias("a"), F.col("component").alias("of_a")), F.struct("met", "doc_id")).alias("centre"))
+    return inside.join(centres.select("band", "key", "centre.*"), ["band", "key"]).where("component <> of_a").select(
+        "a", F.col("doc_id").alias("b")).distinct()
+
+
+def _missing(marks: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) of different groups (doc_id, same, component) that can still be similar by ``percent``."""
+    first = cut_lineage(marks.join(groups, ["doc_id", "same"]).select(
+        "doc_id", "component", F.col("n_shingles").alias("n"), F.posexplode("leading").alias("at", "shingle")), "leading-shingles")
+    several = first.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
+    met = cut_lineage(first.join(several, "shingle"), "open-shingles")
+    # Groups are paired before their texts, so texts of one large group never meet each other.
+    sides = met.select("shingle", "component").distinct()
+    apart = sides.withColumnRenamed("component", "of_a").join(sides.withColumnRenamed("component", "of_b"), "shingle").where("of_a < of_b")
+    of = lambda side: met.select("shingle", F.col("component").alias(f"of_{side}"), F.col("doc_id").alias(side),
+                                 F.col("n").alias(f"n_{side}"), F.col("at").alias(f"at_{side}"))
+    # With this as their first common shingle, the rest of both sets bounds what they share.
+    most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    return apart.join(of("a"), ["shingle", "of_a"]).join(of("b"), ["shingle", "of_b"]).where(
+        (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """One row per row of ``docs``: ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -112,7 +176,8 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     rows = docs.select("doc_id", "text")
     marks = cut_lineage(rows.mapInArrow(
-        _signatures(size), "doc_id long, n_shingles long, same long, bands array<long>"), "signatures")
+        _signatures(size, percent, *_frequent(rows, size)),
+        "doc_id long, n_shingles long, same long, bands array<long>, leading array<long>"), "signatures")
     firsts = cut_lineage(marks.where("n_shingles > 0 and doc_id is not null").groupBy("same").agg(
         F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first")).select("same", "first.*"), "first-copies")
     keys = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
@@ -120,9 +185,10 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = cut_lineage(keys.withColumnRenamed("doc_id", "b").join(centres, ["band", "key"]).where("a <> b").groupBy("a", "b").agg(
         F.count("*").alias("bands")), "candidate-pairs")
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = cut_lineage(rows.join(wanted, "doc_id", "left_semi").mapInArrow(
+    sets_of = lambda pairs: cut_lineage(rows.join(
+        pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "doc_id", "left_semi").mapInArrow(
         _sets(size), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle-sets")
+    sets = sets_of(pairs)
     # Most texts join their group through their likeliest centre; the other pairs are compared
     # only where they could still connect two groups.
     likely = pairs.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a"))
@@ -131,8 +197,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     group = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
     apart = pairs.join(group("a"), "a", "left").join(group("b"), "b", "left").where(
         F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b").join(likely, ["a", "b"], "left_anti")
-    links = links.unionByName(_confirmed(apart, sets, percent))
-    found = components(links)
+    joined = lambda found, links: components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+    found = joined(found, _confirmed(apart.unionByName(_agreeing(keys, found)).distinct(), sets, percent))
+    placed = firsts.select("same", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
+    missing = cut_lineage(_missing(marks, placed, percent), "missing-pairs")
+    found = joined(found, _confirmed(missing, sets_of(missing), percent))
     named = firsts.select("same", F.col("doc_id").alias("node")).join(found, "node", "left").select(
         "same", F.coalesce("component", "node").alias("component_id"))
     return marks.join(named, "same", "left").select(
