@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.words import WORDS
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
@@ -35,10 +37,25 @@ COMMON_WORDS = (
 RANKS = {w: i + 1 for i, w in enumerate(COMMON_WORDS)}
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
 WALKS = "|".join((*KEY_ROWS, *(row[::-1] for row in KEY_ROWS)))
-DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0?[1-9]|1[0-2])(?:[-/.]?(?:0?[1-9]|[12]\d|3[01]))?)?"
-                  r"|(?:0?[1-9]|[12]\d|3[01])[-/.]?(?:0?[1-9]|1[0-2])[-/.]?(?:(?:19|20)\d\d|\d\d)")
+#: Years and dates; without separators, days and months have two digits.
+DATE = re.compile(r"(?:19|20)\d\d(?:(?:0[1-9]|1[0-2])(?:0[1-9]|[12]\d|3[01])?|[-/.](?:0?[1-9]|1[0-2])(?:[-/.](?:0?[1-9]|[12]\d|3[01]))?)?"
+                  r"|(?:(?:0[1-9]|[12]\d|3[01])(?:0[1-9]|1[0-2])|(?:0?[1-9]|[12]\d|3[01])[-/.](?:0?[1-9]|1[0-2])[-/.])(?:(?:19|20)\d\d|\d\d)")
 MAX_PART = 16
-HARD = 10.0  # log10 of guesses from which a value counts as a secret
+#: log10 of guesses from which a value counts as a secret: what six random digits take.
+HARD = 6.0
+#: Kinds of characters and how many there are of each; all others count as the last.
+CHARACTERS = ((re.compile("[a-z]"), 26), (re.compile("[A-Z]"), 26), (re.compile("[0-9]"), 10), (re.compile("[^a-zA-Z0-9]"), 33))
+LOOKALIKES = str.maketrans("013457@$", "oleastas")
+ENDINGS = re.compile(r"(?:s|es|d|ed|r|er|ing|ly|ness|ful|less|able|y)$")
+
+
+def _is_word(low: str) -> bool:
+    """Whether ``low`` is in the word list, as it stands or with an ending."""
+    if low in WORDS:
+        return True
+    stem = ENDINGS.sub("", low)
+    return len(low) > 4 and len(stem) > 2 and (
+        stem in WORDS or stem + "e" in WORDS or stem[-1] == stem[-2] and stem[:-1] in WORDS or stem[-1] == "i" and stem[:-1] + "y" in WORDS)
 
 
 def _part_cost(part: str) -> float | None:
@@ -52,16 +69,22 @@ def _part_cost(part: str) -> float | None:
         return math.log10(40 * len(part))
     if len(part) >= 4 and DATE.fullmatch(part):
         return math.log10(365 * 60 if len(part) > 4 else 60)
-    if 3 <= len(part) <= 12 and low.isalpha() and part[1:] == low[1:]:
-        return 5.0  # any other word: about a hundred thousand
+    if len(part) >= 3 and low.isalpha() and _is_word(low):
+        return 4.0 if part == low else 4.3  # about ten thousand, with their endings
+    plain = low.translate(LOOKALIKES)
+    if len(part) >= 4 and plain != low and plain in RANKS:
+        return math.log10(RANKS[plain] * 20 + 1)
     return None
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest split of ``value`` takes."""
+def guess_cost(value: str, enough: float = math.inf) -> float:
+    """log10 of the guesses that the cheapest split of ``value`` takes, or a lower bound from ``enough`` on."""
+    each = math.log10(sum(size for kind, size in CHARACTERS if kind.search(value)) or 1)
     best = [0.0] + [math.inf] * len(value)
     for end in range(1, len(value) + 1):
-        best[end] = best[end - 1] + 1.0  # one more character by brute force
+        if (least := min(best[max(0, end - MAX_PART):end])) >= enough:
+            return least  # every split passes one of these ends
+        best[end] = best[end - 1] + each  # one more character by brute force
         for start in range(max(0, end - MAX_PART), end - 1):
             cost = _part_cost(value[start:end])
             if cost is not None:
@@ -83,7 +106,7 @@ def named_spans(text: str, exact: list[tuple[str, int, int]]) -> list[tuple[str,
     for m in NAMED.finditer(text):
         value = m[1].rstrip(".,;:!?)")
         start, end = m.start(1), m.start(1) + len(value)
-        if guess_cost(value) >= HARD and not any(s < end and start < e for _, s, e in exact):
+        if guess_cost(value, HARD) >= HARD and not any(s < end and start < e for _, s, e in exact):
             out.append(("guess", start, end))
     return out
 
