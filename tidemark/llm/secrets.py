@@ -22,8 +22,8 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 #: A credential named in running text, with its value.
 NAMED = re.compile(
-    r"""\b(?:password|passwd|passphrase|passcode|pwd|credentials?|api.?key|secret|token)\b["']?\s{0,3}"""
-    r"""(?:is|was|are|:|=|->)\s{0,3}["'`]?([^\s"'`<>]{6,200})""", re.I | re.A)
+    r"""(?<![A-Za-z0-9])(?:password|passwd|passphrase|passcode|pwd|credentials?|api.?key|secret|token)\b["']?\s{0,3}"""
+    r"""(?:is|was|are|:|=|->)\s{0,3}["'`]?([^\s"'`<>]{6,})""", re.I | re.A)
 HINT = "(?i)passw|passphr|passcode|pwd|credential|api.?key|secret|token|AKIA|[0-9a-f]{24}"
 
 #: Frequent words in passwords, the most frequent first.
@@ -101,12 +101,12 @@ def exact_spans(text: str) -> list[tuple[str, int, int]]:
 
 
 def named_spans(text: str, exact: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Values of named credentials that are hard to guess and touch no exact span."""
+    """Values of named credentials that are hard to guess and reach beyond every exact span."""
     out = []
     for m in NAMED.finditer(text):
         value = m[1].rstrip(".,;:!?)")
         start, end = m.start(1), m.start(1) + len(value)
-        if guess_cost(value, HARD) >= HARD and not any(s < end and start < e for _, s, e in exact):
+        if guess_cost(value, HARD) >= HARD and not any(s <= start and end <= e for _, s, e in exact):
             out.append(("guess", start, end))
     return out
 
@@ -127,7 +127,8 @@ def _search(texts: pa.Array) -> pa.Array:
 def find(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with ``exact`` and ``spans``, arrays of (kind, start, end) in code points, end exclusive.
 
-    ``spans`` adds hard-to-guess credentials (kind ``guess``) to the exact spans, by start. A
+    ``spans`` adds hard-to-guess credentials (kind ``guess``) to the exact spans, by start; one may
+    overlap an exact span that ends too early. A
     NULL or empty text has none; input columns with these two names are replaced.
     """
     spans = "array<struct<kind:string,start:int,end:int>>"
