@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import minhash, mixing, packing, pii, quality, repeats, scoring, secrets, sharding, vectors
+from tidemark.llm import (
+    codes, languages, minhash, mixing, packing, pii, quality, repeats, scoring, secrets, sharding, vectors,
+)
+from tidemark.session import cut_lineage
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -85,3 +90,21 @@ def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def group_near_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Every embedding's near copies of the same label, one vector kept of each group."""
     return vectors.near_duplicates(_table(spark, root, "embeddings"))
+
+
+def predict_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the documents."""
+    docs = _table(spark, root, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = languages.fit(docs.where(F.coalesce(~held_out, F.lit(True))))
+    return languages.predict(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as eight code bytes, with its own squared error and that of its label."""
+    found, books = codes.compress(_table(spark, root, "embeddings"))
+    found = cut_lineage(found, "vector-codes")
+    by_label = found.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return found.join(by_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
