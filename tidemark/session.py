@@ -29,7 +29,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    if not root and spark.sparkContext.master.partition("[")[0] == "local":
         # A local session runs on one machine, so a scratch folder there is shared by
         # all its tasks; it is set as the session's checkpoint folder for later jobs.
         root = tempfile.mkdtemp(prefix="run-")
@@ -58,12 +58,19 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
     """Write a DataFrame in a single job.
 
     A Parquet write commits through the output committer: readers see the folder only
-    once its ``_SUCCESS`` marker exists, so a failed job never leaves a half result.
+    once its ``_SUCCESS`` marker exists, so a failed job never leaves a half result. The
+    executors delete the write's shuffle files when it ends, as nothing reads them again.
     """
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    conf, cleanup = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(cleanup, None)
+    conf.set(cleanup, "true")
+    try:
+        writer.parquet(path)
+    finally:
+        conf.set(cleanup, before) if before is not None else conf.unset(cleanup)
 
 
 def materialize(spark: SparkSession, df: DataFrame, name: str,
@@ -90,6 +97,35 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return materialize(df.sparkSession, df, name)
 
 
+class Stages:
+    """Stored intermediate results of one computation, deleted as soon as they have served.
+
+    ``store`` works like :func:`cut_lineage`; ``drop`` deletes what it wrote, and leaving the
+    ``with`` block deletes the rest. Results that outlive the block must be stored elsewhere.
+    """
+
+    def __init__(self) -> None:
+        self._paths: dict[DataFrame, str] = {}
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        path = new_location(df.sparkSession, name)
+        write_once(df, path)
+        stored = df.sparkSession.read.schema(df.schema).parquet(path)
+        self._paths[stored] = path
+        return stored
+
+    def drop(self, *stored: DataFrame) -> None:
+        for df in stored:
+            folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(self._paths.pop(df))
+            folder.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def __enter__(self) -> Stages:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.drop(*list(self._paths))
+
+
 def report(spark: SparkSession, summary: DataFrame, name: str) -> dict:
     """Store a one-row job summary next to the job's output and log it; returns its values."""
     stored = materialize(spark, summary, name)
