@@ -14,6 +14,9 @@ groups that meet in such a shingle are compared. Frequent shingles come last in
 
 from __future__ import annotations
 
+from functools import reduce
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,9 +26,10 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import components
 from tidemark.llm.scoring import text_words
 from tidemark.llm.tokens import slices
-from tidemark.session import cut_lineage
+from tidemark.session import Stages, cut_lineage
 
 BINS, BANDS = 128, 32
+RANGES = 8  # of shingles, joined one after another
 _rng = np.random.default_rng(20240607)
 #: For each bin, the order in which it asks other bins for a value when it is empty.
 DONORS = np.argsort(_rng.random((BINS, BINS)), axis=1)
@@ -89,15 +93,13 @@ def leading(shingles: np.ndarray, frequent: np.ndarray, ranks: np.ndarray, perce
 
 def _signatures(size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
     def run(batches):
-        from xxhash import xxh64_intdigest
-
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), size)
-                same = [xxh64_intdigest(s.tobytes()) if len(s) else None for s in sets]
+                same = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(same, pa.uint64()).view(pa.int64()),
+                    pa.array(same, pa.binary()),
                     pa.array([band_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                     pa.array([leading(s, frequent, ranks, percent) if len(s) else [] for s in sets], pa.list_(pa.int64())),
                 ], ["doc_id", "n_shingles", "same", "bands", "leading"])
@@ -133,13 +135,13 @@ def _frequent(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
     return found[order], len(found) - order
 
 
-def _agreeing(keys: DataFrame, found: DataFrame) -> DataFrame:
+def _agreeing(keys: DataFrame, found: DataFrame, stages: Stages) -> DataFrame:
     """Pairs (a, b) of different groups: in every bucket with several groups, all with the text that shares most buckets."""
     placed = keys.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
         "component", F.coalesce("component", "doc_id"))
     several = placed.groupBy("band", "key").agg(
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n")).where("low <> high")
-    inside = cut_lineage(placed.join(several.select("band", "key", "n"), ["band", "key"]), "open-buckets")
+    inside = stages.store(placed.join(several.select("band", "key", "n"), ["band", "key"]), "open-buckets")
     met = inside.groupBy("doc_id").agg(F.sum("n").alias("met"))
     centres = inside.join(met, "doc_id").groupBy("band", "key").agg(
         F.max_by(F.struct(F.col("doc_id").alias("a"), F.col("component").alias("of_a")), F.struct("met", "doc_id")).alias("centre"))
@@ -147,22 +149,32 @@ def _agreeing(keys: DataFrame, found: DataFrame) -> DataFrame:
         "a", F.col("doc_id").alias("b")).distinct()
 
 
-def _missing(marks: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) of different groups (doc_id, same, component) that can still be similar by ``percent``."""
-    first = cut_lineage(marks.join(groups, ["doc_id", "same"]).select(
-        "doc_id", "component", F.col("n_shingles").alias("n"), F.posexplode("leading").alias("at", "shingle")), "leading-shingles")
-    several = first.groupBy("shingle").agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
-    met = cut_lineage(first.join(several, "shingle"), "open-shingles")
+def _missing(leads: DataFrame, percent: int, stages: Stages) -> DataFrame:
+    """All pairs (a, b) of different groups that can still be similar by ``percent``.
+
+    ``leads`` has each text's ``doc_id``, ``component``, ``n`` shingles and its ``leading`` ones.
+    Shingles are handled in ranges, one after another, so that little is shuffled at a time.
+    """
+    met = []
+    for part in range(RANGES):
+        rows = leads.select("doc_id", "component", "n", F.posexplode("leading").alias("at", "shingle")).where(
+            F.pmod("shingle", F.lit(RANGES)) == part)
+        several = rows.groupBy("shingle").agg(
+            F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
+        met.append(stages.store(rows.join(several, "shingle"), "open-shingles"))
+    met = reduce(DataFrame.unionByName, met)
     # Groups are paired before their texts, so texts of one large group never meet each other.
     sides = met.select("shingle", "component").distinct()
     apart = sides.withColumnRenamed("component", "of_a").join(sides.withColumnRenamed("component", "of_b"), "shingle").where("of_a < of_b")
     of = lambda side: met.select("shingle", F.col("component").alias(f"of_{side}"), F.col("doc_id").alias(side),
                                  F.col("n").alias(f"n_{side}"), F.col("at").alias(f"at_{side}"))
-    # With this as their first common shingle, the rest of both sets bounds what they share.
-    most = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
-    return apart.join(of("a"), ["shingle", "of_a"]).join(of("b"), ["shingle", "of_b"]).where(
-        (100 + percent) * most >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
+    both = apart.join(of("a"), ["shingle", "of_a"]).join(of("b"), ["shingle", "of_b"])
+    # What two sets share lies behind their first common shingle in either set. Of the set whose
+    # leading part ends first in the order, all that it shares lies in both leading parts or in its rest.
+    behind = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    rest = F.expr(f"({percent} * greatest(n_a, n_b) + 99) div 100 - 1")
+    return both.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"), F.max(behind).alias("behind")).where(
+        (100 + percent) * F.least(F.col("behind"), F.col("common") + rest) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -174,38 +186,47 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     is compared further. NULL texts and texts without words are linked with nothing. Rows that
     share an id belong together; rows without an id are kept. Other columns are not used.
     """
-    rows = docs.select("doc_id", "text")
-    marks = cut_lineage(rows.mapInArrow(
+    with Stages() as stages:
+        return cut_lineage(_grouped(docs.select("doc_id", "text"), size, percent, stages), "near-duplicates")
+
+
+def _grouped(rows: DataFrame, size: int, percent: int, stages: Stages) -> DataFrame:
+    store = stages.store
+    marks = store(rows.mapInArrow(
         _signatures(size, percent, *_frequent(rows, size)),
-        "doc_id long, n_shingles long, same long, bands array<long>, leading array<long>"), "signatures")
-    firsts = cut_lineage(marks.where("n_shingles > 0 and doc_id is not null").groupBy("same").agg(
+        "doc_id long, n_shingles long, same binary, bands array<long>, leading array<long>"), "signatures")
+    firsts = store(marks.where("n_shingles > 0 and doc_id is not null").groupBy("same").agg(
         F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first")).select("same", "first.*"), "first-copies")
     keys = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
     centres = keys.groupBy("band", "key").agg(
         F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = cut_lineage(keys.withColumnRenamed("doc_id", "b").join(centres, ["band", "key"]).where("a <> b").groupBy("a", "b").agg(
+    pairs = store(keys.withColumnRenamed("doc_id", "b").join(centres, ["band", "key"]).where("a <> b").groupBy("a", "b").agg(
         F.count("*").alias("bands")), "candidate-pairs")
-    sets_of = lambda pairs: cut_lineage(rows.join(
+    sets_of = lambda pairs: store(rows.join(
         pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "doc_id", "left_semi").mapInArrow(
         _sets(size), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle-sets")
     sets = sets_of(pairs)
     # Most texts join their group through their likeliest centre; the other pairs are compared
     # only where they could still connect two groups.
     likely = pairs.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a"))
-    links = cut_lineage(_confirmed(likely, sets, percent), "links")
-    found = components(links)
+    found = components(_confirmed(likely, sets, percent))
     group = lambda side: found.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
     apart = pairs.join(group("a"), "a", "left").join(group("b"), "b", "left").where(
         F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b").join(likely, ["a", "b"], "left_anti")
     joined = lambda found, links: components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
-    found = joined(found, _confirmed(apart.unionByName(_agreeing(keys, found)).distinct(), sets, percent))
-    placed = firsts.select("same", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    missing = cut_lineage(_missing(marks, placed, percent), "missing-pairs")
+    found = joined(found, _confirmed(apart.unionByName(_agreeing(keys, found, stages)).distinct(), sets, percent))
+    stages.drop(sets, pairs)
+    leads = store(marks.join(firsts.select("same", "doc_id"), ["same", "doc_id"]).join(
+        found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component"), F.col("n_shingles").alias("n"), "leading"), "leading-shingles")
+    sizes = store(marks.select("doc_id", "n_shingles", "same"), "set-sizes")
+    stages.drop(marks)
+    missing = store(_missing(leads, percent, stages), "missing-pairs")
+    stages.drop(leads)
     found = joined(found, _confirmed(missing, sets_of(missing), percent))
     named = firsts.select("same", F.col("doc_id").alias("node")).join(found, "node", "left").select(
         "same", F.coalesce("component", "node").alias("component_id"))
-    return marks.join(named, "same", "left").select(
+    return sizes.join(named, "same", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")) | F.col("doc_id").isNull())
 

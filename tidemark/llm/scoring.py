@@ -22,7 +22,8 @@ from tidemark.session import cut_lineage
 ORDER = 5  # bytes of context; a run of ORDER + 1 bytes is packed into 64 bits
 SHORTEST = 2
 END = "\n"  # ends a text and fills the context before it; no word holds it
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
+SLICE_BYTES = 3 << 20  # of text handled at a time
 COUNTS = "block long, word string, run long, n long"
 
 
@@ -82,7 +83,7 @@ def _block_counts(rows: pa.RecordBatch) -> tuple[pa.Table, tuple[np.ndarray, np.
 
 
 def _count(batches):
-    """Each block's words and byte runs, once for all of the block that this task reads."""
+    """Each block's words and byte runs, once for all neighbouring rows of the block that this task reads."""
     words: dict[int, list] = {}
     runs: dict[int, tuple] = {}
 
@@ -97,8 +98,10 @@ def _count(batches):
         ], ["block", "word", "run", "n"])
 
     for batch in batches:
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             blocks = part.column("block").to_numpy()
+            for block in set(runs).difference(blocks.tolist()):
+                yield finished(block)
             for block in np.unique(blocks).tolist():
                 table, found = _block_counts(part.filter(pa.array(blocks == block)))
                 words.setdefault(block, []).append(table)
@@ -181,7 +184,7 @@ def _score(docs: pa.Table, table: pa.Table) -> pa.Table:
     end = counts[pc.index(known, END).as_py()] if docs.num_rows else 0
     out = []
     for batch in docs.combine_chunks().to_batches():
-        for part in slices(batch, "text"):
+        for part in slices(batch, "text", SLICE_BYTES):
             lists = text_words(part.column("text"))
             coded = lists.flatten().dictionary_encode()
             count = counts[pc.index_in(coded.dictionary, value_set=known).to_numpy(zero_copy_only=False)][
