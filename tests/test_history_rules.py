@@ -157,3 +157,19 @@ def test_run_by_run_replay_writes_each_run_and_equals_the_rebuild(spark):
     assert summary(replay_history(feed, runs)) == EXPECTED
     again = replay_run_by_run(spark, feed, runs, work)
     assert rows_of(again) == rows_of(stepped)
+
+
+def test_closed_rows_without_a_successor_are_reported(spark):
+    """Made-up histories: of a closed row, the end must be the start of a later row."""
+    from tidemark.sources.schemas import HISTORY
+
+    def row(key, start, end, current, number):
+        return (key, "M", "M C", "C", "f", "n", None, start, end, current, number, 1)
+
+    rows = [row(1, T1, T2, False, 1), row(1, T2, None, True, 2),           # sound
+            row(2, T1, None, False, 3), row(2, T2, None, True, 4),         # closed without an end
+            row(3, None, T2, False, 5), row(3, T2, None, True, 6),         # closed without a start
+            row(4, T1, T3, False, 7), row(4, T2, None, True, 8),           # ends where no row starts
+            row(5, T1, T3, True, 9)]                                       # current, though it has an end
+    got = {tuple(r) for r in scd2.check_history(spark.createDataFrame(rows, HISTORY)).collect()}
+    assert got == {("broken_chain", k, 1) for k in (2, 3, 4)} | {("flag_mismatch", k, 1) for k in (2, 5)}

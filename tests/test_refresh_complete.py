@@ -11,7 +11,7 @@ from oracle import rows_of_spark
 from pyspark.sql import functions as F
 
 from tidemark.operators import scd2
-from tidemark.operators.enrich import enrich_in_waves
+from tidemark.operators.ledger import ask
 from tidemark.operators.feed import max_version
 from tidemark.plans.refresh import refresh_cycle
 from tidemark.sources.tables import read_table, replace_version
@@ -68,4 +68,4 @@ def test_replaced_version_is_there_once(spark):
 def test_empty_work_list(spark):
     prompts = spark.createDataFrame([], f"{KEY} long, prompt string")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    assert enrich_in_waves(prompts, None, datetime(2026, 1, 1), 1, work).count() == 0
+    assert ask(prompts, None, work, 1, datetime(2026, 1, 1)).count() == 0

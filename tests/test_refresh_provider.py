@@ -29,14 +29,11 @@ def test_cycle_with_provider_calls_once_and_restarts_without_calls(spark, sf0001
     history = read_table(spark, sf0001, "feature_history")
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     at = datetime(2026, 1, 3, 3)
-    first = refresh_with_provider(spark, features, history, provider, 368, 5000, at, f"{work}/run", f"{work}/feed",
-                                  rows_per_wave=50)
+    first = refresh_with_provider(spark, features, history, provider, 368, 5000, at, f"{work}/run", f"{work}/feed")
     keys = features.where(F.col("core_feature_id").isNotNull()).select("core_feature_id").distinct().count()
     assert len(os.listdir(calls)) == keys
-    again = refresh_with_provider(spark, features, history, provider, 368, 5000, at, f"{work}/run", f"{work}/feed",
-                                  rows_per_wave=50)
-    assert len([d for d in os.listdir(f"{work}/run/answers") if d.startswith("wave=")]) == 4
-    assert len([d for d in os.listdir(f"{work}/run/answers/prompts") if d.startswith("_wave=")]) == 4
+    again = refresh_with_provider(spark, features, history, provider, 368, 5000, at, f"{work}/run", f"{work}/feed")
+    assert first.status.where("calls = 1").count() == keys
     assert len(os.listdir(calls)) == keys
     assert sorted(map(tuple, first.table.collect()), key=repr) == sorted(map(tuple, again.table.collect()), key=repr)
     updated = first.table.where(F.col("core_feature_news").startswith("Made-up update")).select("core_feature_id")

@@ -18,11 +18,9 @@ from typing import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tidemark.functions import gate
 from tidemark.functions.timeutil import utc_text
-from tidemark.session import is_complete
 from tidemark.sources.schemas import KEY, RAW_RESPONSES
 
 # Request text sent for each feature row. Placeholders are filled with the stored
@@ -160,41 +158,3 @@ def enrich_rows(prompts: DataFrame, provider: Provider, as_of: datetime, run_id:
 
     spread = prompts.repartition(partitions, key)
     return spread.mapInPandas(call_partition, schema=schema)
-
-
-def enrich_in_waves(prompts: DataFrame, provider: Provider, as_of: datetime, run_id: int, work_dir: str,
-                    rows_per_wave: int = 100_000, concurrency: int = 10, threads_per_partition: int = 2,
-                    timeout_s: float = 300.0, options: dict | None = None, key: str = KEY) -> DataFrame:
-    """``enrich_rows`` over a large work list in waves of about ``rows_per_wave`` keys.
-
-    Keys are assigned to waves by a hash and the work list is staged once under
-    ``<work_dir>/prompts``, one folder per wave; each wave then reads only its folder and
-    is one job with the concurrency cap whose answers are written to
-    ``<work_dir>/wave=<i>`` before the next wave starts.
-    A lost executor therefore repeats at most part of one wave, and a restart skips the
-    waves already written, so calls already answered are not made again.
-    """
-    spark = prompts.sparkSession
-    root = work_dir.rstrip("/")
-    staged_path = f"{root}/prompts"
-    if not is_complete(spark, staged_path):
-        # Stage the work list once, one folder per wave, so each wave reads only its own
-        # rows (partition pruning) instead of recomputing the whole list.
-        total = prompts.count()
-        waves = max(1, -(-total // max(1, rows_per_wave)))
-        tagged = prompts.withColumn("_wave", F.pmod(F.xxhash64(F.col(key)), F.lit(waves)))
-        parts = max(1, 4 * spark.sparkContext.defaultParallelism)
-        tagged.repartitionByRange(parts, "_wave", key).write.mode("overwrite").partitionBy("_wave").parquet(staged_path)
-    staged = spark.read.schema(T.StructType([*prompts.schema.fields, T.StructField("_wave", T.LongType())])).parquet(staged_path)
-    waves = sorted(r[0] for r in staged.select("_wave").distinct().collect())
-    for wave in waves:
-        path = f"{root}/wave={wave}"
-        if is_complete(spark, path):
-            continue
-        batch = staged.where(F.col("_wave") == F.lit(wave)).drop("_wave")
-        answers = enrich_rows(batch, provider, as_of, run_id, concurrency, threads_per_partition,
-                              timeout_s, options, key)
-        answers.write.mode("overwrite").parquet(path)
-    if not waves:
-        return spark.createDataFrame([], RAW_RESPONSES)
-    return spark.read.schema(RAW_RESPONSES).parquet(*[f"{root}/wave={w}" for w in waves])

@@ -186,8 +186,8 @@ def empty_history(spark) -> DataFrame:
 def check_history(history: DataFrame) -> DataFrame:
     """Every violation of the history invariants as (rule, key, rows); NULL keys form one
     group. Rules: null_key, no_current, many_current, flag_mismatch, end_before_start,
-    broken_chain (a closed row whose end is no start of a later row of its key, rows
-    ordered by start then surrogate key) and surrogate_reused (a surrogate key on
+    broken_chain (a row that is not current whose end is NULL or no start of a later row
+    of its key, rows ordered by start then surrogate key) and surrogate_reused (a surrogate key on
     rows that are not exact repeats)."""
     k = F.col(KEY)
     cur = F.col("is_current") == F.lit(True)
@@ -211,7 +211,7 @@ def check_history(history: DataFrame) -> DataFrame:
     ]
     starts = history.groupBy(KEY, "effective_start_date").agg(F.max("surrogate_key").alias("_max_sk"))
     starts = starts.select(F.col(KEY).alias("_k"), F.col("effective_start_date").alias("_s"), "_max_sk")
-    closed = history.where(end.isNotNull())
+    closed = history.where(~F.col("is_current"))
     joined = closed.join(starts, closed[KEY].eqNullSafe(starts["_k"]) & (closed["effective_end_date"] == starts["_s"]),
                          "left")
     # Rows are ordered by start (NULL last) then surrogate key, so a closed row with an

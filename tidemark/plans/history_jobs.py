@@ -183,8 +183,13 @@ def scd2_initial_load(spark: SparkSession, root: str) -> DataFrame:
     """Seed an empty history from the current table; rejected keys go to a side output."""
     features = read_table(spark, root, "features")
     feed = read_table(spark, root, "change_feed")
+    return _load(spark, features, feed, "history-initial")
+
+
+def _load(spark: SparkSession, features: DataFrame, feed: DataFrame, name: str) -> DataFrame:
     load = scd2.initial_load(features, max_version(feed))
-    return materialize(spark, load.history, "history-initial")
+    materialize(spark, load.rejected, f"{name}-rejected")
+    return materialize(spark, load.history, name)
 
 
 SCD2_INITIAL_LOAD_SQL = """
@@ -205,11 +210,9 @@ def maintain_history(spark: SparkSession, root: str) -> DataFrame:
     feed = read_table(spark, root, "change_feed")
     history = read_table(spark, root, "feature_history")
     if history.isEmpty():
-        features = read_table(spark, root, "features")
-        out = scd2.initial_load(features, max_version(feed)).history
+        stored = _load(spark, read_table(spark, root, "features"), feed, "history-maintain")
     else:
-        out = scd2.apply_changes(history, feed)
-    stored = materialize(spark, out, "history-maintain")
+        stored = materialize(spark, scd2.apply_changes(history, feed), "history-maintain")
     report(spark, reports.history_summary(stored), "history-maintain-report")
     return stored
 
@@ -323,7 +326,7 @@ b AS (
   SELECT h.core_feature_id, count(*) AS rows FROM feature_history h
   LEFT JOIN s ON h.core_feature_id IS NOT DISTINCT FROM s.core_feature_id
              AND h.effective_end_date = s.effective_start_date
-  WHERE h.effective_end_date IS NOT NULL
+  WHERE NOT h.is_current
     AND NOT coalesce(s.effective_start_date IS NOT NULL
                      AND (h.effective_end_date > h.effective_start_date
                           OR (h.effective_end_date = h.effective_start_date AND s.max_sk > h.surrogate_key)), false)

@@ -23,35 +23,18 @@ from typing import Callable, NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators import enrich, scd2
+from tidemark.operators import enrich, ledger, scd2
 from tidemark.plans.answer_jobs import CHOSEN_SQL
 from tidemark.plans.history_jobs import SCD2_FULL_REBUILD_SQL
 from tidemark.operators.feed import capture_changes, max_version, unique_rows
 from tidemark.operators.updates import apply_updates
-from tidemark.session import is_complete, new_location
+from tidemark.session import is_complete, new_location, write_step
 from tidemark.sources.schemas import CHANGE_FEED, FEATURE_COLUMNS, FEATURES, HISTORY, HISTORY_COLUMNS, KEY
-from tidemark.sources.tables import range_for_partitioned_write, read_table, replace_version
+from tidemark.sources.tables import read_table, replace_version
 
 NEWS_ASSIGNMENTS = {"core_feature_news": "response_text", "news_updated": "responded_at"}
 
 
-def write_step(spark: SparkSession, path: str, build: Callable[[], DataFrame], schema=None,
-               partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``build()`` to ``path`` unless a completed write is already there; return it read back."""
-    if not is_complete(spark, path):
-        df = build()
-        if partition_by:
-            df = range_for_partitioned_write(df, partition_by)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    back = spark.read.parquet(path)
-    if schema is not None:
-        back = back.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
-    return back
-
-
 class CycleResult(NamedTuple):
     table: DataFrame
     changes: DataFrame
@@ -93,15 +76,63 @@ def refresh_cycle(spark: SparkSession, features: DataFrame, answers: DataFrame,
 
 def refresh_with_provider(spark: SparkSession, features: DataFrame, history: DataFrame, provider,
                           run_id: int, version: int, as_of, work_dir: str, feed_dir: str,
-                          concurrency: int = 10, options: dict | None = None,
-                          rows_per_wave: int = 100_000, feed: DataFrame | None = None) -> CycleResult:
-    """One full cycle that calls ``provider`` for every keyed row instead of reading
-    recorded answers. Calls run in waves whose answers are written before anything reads
-    them, so a restart reuses them and makes no new calls; the rest is ``refresh_cycle``."""
-    prompts = enrich.render_prompts(features).dropDuplicates([KEY])
-    answers = enrich.enrich_in_waves(prompts, provider, as_of, run_id, f"{work_dir}/answers",
-                                     rows_per_wave=rows_per_wave, concurrency=concurrency, options=options)
-    return refresh_cycle(spark, features, answers, history, version, work_dir, feed_dir, feed)
+                          concurrency: int = 10, options: dict | None = None, attempts: int = 1,
+                          feed: DataFrame | None = None) -> CycleResult:
+    """One full cycle that calls ``provider`` for every key instead of reading recorded
+    answers. Each answer is stored as it arrives, so a restart with the same ``work_dir``
+    calls only for keys without one; the rest is ``refresh_cycle``. The status also tells
+    how often each key was called."""
+    prompts = enrich.render_prompts(features).groupBy(KEY).agg(F.min("prompt").alias("prompt"))
+    calls = ledger.ask(prompts, provider, f"{work_dir}/ledger", run_id, as_of, attempts, concurrency, options=options)
+    answers = ledger.last_answers(calls)
+    result = refresh_cycle(spark, features, answers.drop("calls"), history, version, work_dir, feed_dir, feed)
+    status = write_step(spark, f"{work_dir}/call-status", lambda: result.status.join(answers.select(KEY, "calls"), KEY))
+    return result._replace(status=status)
+
+
+def refresh_from_service(spark: SparkSession, root: str, provider, as_of, run_id: int = 368, work: str | None = None) -> DataFrame:
+    """One full daily cycle with live calls, one per key; returns the new history.
+
+    Repeating the job with the same ``work`` folder continues a cycle that broke off.
+    """
+    feed = read_table(spark, root, "change_feed")
+    work = work or new_location(spark, f"refresh-service-{run_id}")
+    return refresh_with_provider(
+        spark, read_table(spark, root, "features"), read_table(spark, root, "feature_history"), provider, run_id,
+        (max_version(feed) or 0) + 1, as_of, f"{work}/run={run_id}", f"{work}/feed", feed=feed).history
+
+
+def enrich_work_list(spark: SparkSession, root: str, provider, as_of, run_id: int = 368, work: str | None = None) -> DataFrame:
+    """One call per key of the feature table; returns the table with the accepted answers applied."""
+    features = read_table(spark, root, "features")
+    prompts = enrich.render_prompts(features).groupBy(KEY).agg(F.min("prompt").alias("prompt"))
+    calls = ledger.ask(prompts, provider, f"{work or new_location(spark, 'work-list')}/ledger", run_id, as_of)
+    answers = enrich.with_text_and_outcome(ledger.last_answers(calls))
+    return apply_updates(features, answers.where("outcome = 'updated'"), NEWS_ASSIGNMENTS)
+
+
+def resume_run(spark: SparkSession, root: str, provider, as_of, run_id: int = 367, attempts: int = 3,
+               work: str | None = None) -> DataFrame:
+    """Finish a run that broke off: keep its recorded answers, call for the rest, apply all.
+
+    One row per key of the feature table: the ``calls`` made for it now (none if its recorded
+    answer was kept), the ``outcome`` and the ``response_text``. A key is called until a call
+    succeeds, ``attempts`` times at most. The updated feature table and the keys that still
+    fail are written to ``work``; repeating the job with the same folder makes no call twice.
+    """
+    work = work or new_location(spark, f"resume-run-{run_id}")
+    features = read_table(spark, root, "features")
+    keys = features.where(F.col(KEY).isNotNull()).select(KEY).distinct()
+    recorded = read_table(spark, root, "raw_responses").where(F.col("run_id") == run_id).join(keys, KEY, "left_semi")
+    kept = write_step(spark, f"{work}/kept", lambda: enrich.choose_answers(
+        enrich.with_text_and_outcome(recorded), [KEY]).where("outcome <> 'error'").withColumn("calls", F.lit(0).cast("long")))
+    prompts = enrich.render_prompts(features).join(kept, KEY, "left_anti").groupBy(KEY).agg(F.min("prompt").alias("prompt"))
+    answers = ledger.last_answers(ledger.ask(prompts, provider, f"{work}/ledger", run_id, as_of, attempts))
+    called = enrich.with_text_and_outcome(answers).select(*kept.columns)
+    result = write_step(spark, f"{work}/answers", lambda: kept.unionByName(called))
+    write_step(spark, f"{work}/table", lambda: apply_updates(features, result.where("outcome = 'updated'"), NEWS_ASSIGNMENTS))
+    write_step(spark, f"{work}/still-failing", lambda: result.where("outcome = 'error'").select(KEY, "calls", "error"))
+    return result.select(KEY, "calls", "outcome", "response_text")
 
 
 def refresh_run(spark: SparkSession, root: str, run_id: int = 366) -> DataFrame:

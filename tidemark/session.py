@@ -10,8 +10,10 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def use_utc(spark: SparkSession) -> None:
@@ -73,6 +75,23 @@ def write_once(df: DataFrame, path: str, partition_by: list[str] | None = None)
         conf.set(cleanup, before) if before is not None else conf.unset(cleanup)
 
 
+def write_step(spark: SparkSession, path: str, build: Callable[[], DataFrame], schema=None,
+               partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``build()`` to ``path`` unless a completed write is already there; return it read back."""
+    if not is_complete(spark, path):
+        df = build()
+        if partition_by:
+            df = df.repartitionByRange(max(1, 4 * spark.sparkContext.defaultParallelism), *partition_by)
+        writer = df.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    back = spark.read.parquet(path)
+    if schema is not None:
+        back = back.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+    return back
+
+
 def materialize(spark: SparkSession, df: DataFrame, name: str,
                 partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` once to a new shared folder and return it read back.

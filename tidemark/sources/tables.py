@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.session import use_utc
+from tidemark.session import new_location, use_utc, write_once
 from tidemark.sources.schemas import TABLES
 
 
@@ -65,8 +65,9 @@ def create_table(spark: SparkSession, name: str, schema: T.StructType,
     if replace:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{where}")
+    # With a location of its own, dropping the table deletes no files that readers still use.
+    location = location or new_location(spark, name.replace(".", "-"))
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet LOCATION '{location}'")
 
 
 def append_rows(df: DataFrame, table: str) -> None:
@@ -75,6 +76,18 @@ def append_rows(df: DataFrame, table: str) -> None:
     df.select(*target.columns).write.mode("append").insertInto(table)
 
 
+def switch_table(df: DataFrame, table: str) -> None:
+    """Replace a catalog table's rows in one step.
+
+    The rows are written to a new folder, and the catalog entry is then pointed to it: whoever
+    reads the table by name sees all old or all new rows, and running reads keep the old ones.
+    """
+    spark = df.sparkSession
+    path = new_location(spark, table.replace(".", "-"))
+    write_once(conform(df, spark.table(table).schema), path)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+
+
 def scan_table(spark: SparkSession, source: str, order_by: list[str] | None = None) -> DataFrame:
     """Read a whole table (catalog name or Parquet path), optionally in key order."""
     df = spark.read.parquet(source) if "/" in source else spark.table(source)
