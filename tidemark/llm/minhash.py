@@ -33,8 +33,8 @@ RANGES = 8  # of shingles, joined one after another
 _rng = np.random.default_rng(20240607)
 #: For each bin, the order in which it asks other bins for a value when it is empty.
 DONORS = np.argsort(_rng.random((BINS, BINS)), axis=1)
-#: Texts that frequent shingles are counted in (at least, and as a share), and how many shingles are kept.
-SAMPLE_TEXTS, SAMPLE_SHARE, FREQUENT = 2000, 0.001, 200_000
+#: Share of the groups that frequent shingles are counted in, and how many shingles are told apart at most.
+SAMPLE_SHARE, FREQUENT = 0.1, 500_000
 FACTORS = _rng.integers(1 << 62, size=64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -91,18 +91,28 @@ def leading(shingles: np.ndarray, frequent: np.ndarray, ranks: np.ndarray, perce
     return shingles[:n].view(np.int64)
 
 
-def _signatures(size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
+def _signatures(size: int):
     def run(batches):
         for batch in batches:
             for part in slices(batch, "text"):
                 sets = shingle_sets(part.column("text"), size)
                 same = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array(same, pa.binary()),
+                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()),
                     pa.array([band_keys(s) if len(s) else [] for s in sets], pa.list_(pa.int64())),
+                ], ["doc_id", "n_shingles", "same", "bands"])
+    return run
+
+
+def _leading(size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
+    def run(batches):
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = shingle_sets(part.column("text"), size)
+                yield pa.RecordBatch.from_arrays([
+                    part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([leading(s, frequent, ranks, percent) if len(s) else [] for s in sets], pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "same", "bands", "leading"])
+                ], ["doc_id", "n", "leading"])
     return run
 
 
@@ -124,12 +134,15 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
 
 
-def _frequent(rows: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that recur in a sample of the texts, sorted, and their ranks from 1, the most frequent last."""
-    share = min(1.0, max(SAMPLE_SHARE, SAMPLE_TEXTS / max(rows.count(), 1)))
-    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(share * (1 << 30))
-    counts = rows.where(drawn).mapInArrow(_sets(size), "doc_id long, shingles array<long>").select(
-        F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 2")
+def _frequent(rows: DataFrame, placed: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that recur in a sample of the groups, sorted, and their ranks from 1, the most frequent last.
+
+    They only decide the order of shingles, so a missed one costs time but no link.
+    """
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < int(SAMPLE_SHARE * (1 << 30))
+    firsts = placed.where("doc_id = component").where(drawn).select("doc_id")
+    counts = rows.where(drawn).join(firsts, "doc_id", "left_semi").mapInArrow(_sets(size), "doc_id long, shingles array<long>").select(
+        F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 1")
     found = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT).toArrow().column("shingle").to_numpy().view(np.uint64)
     order = np.argsort(found)
     return found[order], len(found) - order
@@ -192,9 +205,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
 
 def _grouped(rows: DataFrame, size: int, percent: int, stages: Stages) -> DataFrame:
     store = stages.store
-    marks = store(rows.mapInArrow(
-        _signatures(size, percent, *_frequent(rows, size)),
-        "doc_id long, n_shingles long, same binary, bands array<long>, leading array<long>"), "signatures")
+    marks = store(rows.mapInArrow(_signatures(size), "doc_id long, n_shingles long, same binary, bands array<long>"), "signatures")
     firsts = store(marks.where("n_shingles > 0 and doc_id is not null").groupBy("same").agg(
         F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("first")).select("same", "first.*"), "first-copies")
     keys = firsts.select("doc_id", F.posexplode("bands").alias("band", "key"))
@@ -216,17 +227,16 @@ def _grouped(rows: DataFrame, size: int, percent: int, stages: Stages) -> DataFr
     joined = lambda found, links: components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
     found = joined(found, _confirmed(apart.unionByName(_agreeing(keys, found, stages)).distinct(), sets, percent))
     stages.drop(sets, pairs)
-    leads = store(marks.join(firsts.select("same", "doc_id"), ["same", "doc_id"]).join(
-        found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", F.coalesce("component", "doc_id").alias("component"), F.col("n_shingles").alias("n"), "leading"), "leading-shingles")
-    sizes = store(marks.select("doc_id", "n_shingles", "same"), "set-sizes")
-    stages.drop(marks)
+    placed = store(firsts.select("doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-texts")
+    leads = store(rows.mapInArrow(_leading(size, percent, *_frequent(rows, placed, size)), "doc_id long, n long, leading array<long>").join(
+        placed, "doc_id"), "leading-shingles")
     missing = store(_missing(leads, percent, stages), "missing-pairs")
     stages.drop(leads)
     found = joined(found, _confirmed(missing, sets_of(missing), percent))
     named = firsts.select("same", F.col("doc_id").alias("node")).join(found, "node", "left").select(
         "same", F.coalesce("component", "node").alias("component_id"))
-    return sizes.join(named, "same", "left").select(
+    return marks.join(named, "same", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")) | F.col("doc_id").isNull())
 

@@ -98,6 +98,7 @@ def _count(batches):
         ], ["block", "word", "run", "n"])
 
     for batch in batches:
+        pa.default_memory_pool().release_unused()  # a reused worker keeps what earlier tasks took
         for part in slices(batch, "text", SLICE_BYTES):
             blocks = part.column("block").to_numpy()
             for block in set(runs).difference(blocks.tolist()):
@@ -176,6 +177,7 @@ class _Lookup:
 
 
 def _score(docs: pa.Table, table: pa.Table) -> pa.Table:
+    pa.default_memory_pool().release_unused()
     is_word = pc.is_valid(table.column("word"))
     words, runs = table.filter(is_word), table.filter(pc.invert(is_word))
     known = words.column("word").combine_chunks()
