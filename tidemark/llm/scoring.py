@@ -22,8 +22,8 @@ from tidemark.session import cut_lineage
 ORDER = 5  # bytes of context; a run of ORDER + 1 bytes is packed into 64 bits
 SHORTEST = 2
 END = "\n"  # ends a text and fills the context before it; no word holds it
-BLOCK_BYTES = 16 << 20
-SLICE_BYTES = 3 << 20  # of text handled at a time
+BLOCK_BYTES = 32 << 20
+SLICE_BYTES = 8 << 20  # of text handled at a time
 COUNTS = "block long, word string, run long, n long"
 
 
@@ -186,7 +186,7 @@ def _score(docs: pa.Table, table: pa.Table) -> pa.Table:
     end = counts[pc.index(known, END).as_py()] if docs.num_rows else 0
     out = []
     for batch in docs.combine_chunks().to_batches():
-        for part in slices(batch, "text", SLICE_BYTES):
+        for part in slices(batch, "text", SLICE_BYTES // 4):
             lists = text_words(part.column("text"))
             coded = lists.flatten().dictionary_encode()
             count = counts[pc.index_in(coded.dictionary, value_set=known).to_numpy(zero_copy_only=False)][
