@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.tokens import slices
-from tidemark.session import cut_lineage
+from tidemark.session import Stages, cut_lineage
 
 ORDER = 5  # bytes of context; a run of ORDER + 1 bytes is packed into 64 bits
 SHORTEST = 2
@@ -215,6 +215,25 @@ def in_blocks(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> Column:
     return F.xxhash64("_metadata.file_path", F.expr(f"_metadata.row_index div {rows}"))
 
 
+def _scored(rows: DataFrame, stages: Stages) -> DataFrame:
+    """Scores and word counts of ``rows`` (doc_id, text, train, block), block by block."""
+    counts = stages.store(rows.select("text", "train", "block").mapInArrow(_count, COUNTS), "text-counts")
+    same = Window.partitionBy("word")
+    words = counts.where("word is not null").select(
+        "block", "word", F.sum("n").over(same).cast("double").alias("value"),
+        (F.min(F.when(F.col("n") > 0, F.struct("block", F.lit(0)))).over(same)["block"] == F.col("block")).alias("own"))
+    runs = counts.where("run is not null").select("block", "run", "n")
+    chances = stages.store(runs.groupBy("run").agg(F.sum("n").alias("n"))
+                           .withColumn("context", F.expr(f"(run >> 8) & {(1 << 8 * SHORTEST) - 1}"))
+                           .groupBy("context").applyInArrow(_resolve, "run long, value double"), "run-chances")
+    table = words.groupBy("block", "word").agg(
+        F.first("value").alias("value"), F.max(F.coalesce("own", F.lit(False)).cast("int")).alias("own")).unionByName(
+        runs.select("block", "run").join(chances, "run"), allowMissingColumns=True)
+    key = dict(rows.dtypes)["doc_id"]
+    return rows.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(
+        _score, f"doc_id {key}, train boolean, n_tokens long, n_known long, log_counts double, score double, new_words long")
+
+
 def score(docs: DataFrame, train: Column, block: Column | None = None) -> DataFrame:
     """One row per document with ``score``, the log10 chance of its text under the model.
 
@@ -227,21 +246,8 @@ def score(docs: DataFrame, train: Column, block: Column | None = None) -> DataFr
     """
     block = F.pmod(F.xxhash64("doc_id"), F.lit(64)) if block is None else block
     rows = docs.select("doc_id", "text", F.coalesce(train, F.lit(False)).alias("train"), block.cast("long").alias("block"))
-    counts = cut_lineage(rows.select("text", "train", "block").mapInArrow(_count, COUNTS), "text-counts")
-    same = Window.partitionBy("word")
-    words = counts.where("word is not null").select(
-        "block", "word", F.sum("n").over(same).cast("double").alias("value"),
-        (F.min(F.when(F.col("n") > 0, F.struct("block", F.lit(0)))).over(same)["block"] == F.col("block")).alias("own"))
-    runs = counts.where("run is not null").select("block", "run", "n")
-    chances = (runs.groupBy("run").agg(F.sum("n").alias("n"))
-               .withColumn("context", F.expr(f"(run >> 8) & {(1 << 8 * SHORTEST) - 1}"))
-               .groupBy("context").applyInArrow(_resolve, "run long, value double"))
-    table = words.groupBy("block", "word").agg(
-        F.first("value").alias("value"), F.max(F.coalesce("own", F.lit(False)).cast("int")).alias("own")).unionByName(
-        runs.select("block", "run").join(chances, "run"), allowMissingColumns=True)
-    key = dict(rows.dtypes)["doc_id"]
-    scored = cut_lineage(rows.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(
-        _score, f"doc_id {key}, train boolean, n_tokens long, n_known long, log_counts double, score double, new_words long"), "text-scores")
+    with Stages() as stages:
+        scored = cut_lineage(_scored(rows, stages), "text-scores")
     tokens, vocabulary = scored.agg(F.sum(F.when(F.col("train"), F.col("n_tokens"))), F.sum("new_words")).first()
     smooth = (tokens or 0) + (vocabulary or 0) + 1
     return scored.select(
