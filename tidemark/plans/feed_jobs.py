@@ -382,7 +382,7 @@ GROUP BY ALL
 """
 
 
-def _run_versions(runs: DataFrame) -> DataFrame:
+def run_versions(runs: DataFrame) -> DataFrame:
     """(run_id, version) for every version inside an attempt's committed range; one row
     per version of a commit log, so the table is metadata-sized."""
     ranged = runs.where(F.col("first_version").isNotNull() & F.col("last_version").isNotNull())
@@ -394,7 +394,7 @@ def changes_per_run(spark: SparkSession, root: str) -> DataFrame:
     """Commits, changed keys and change rows each daily run put into the feed."""
     feed = ops.distinct_changes(read_table(spark, root, "change_feed"))
     runs = read_table(spark, root, "refresh_runs")
-    rv = _run_versions(runs)
+    rv = run_versions(runs)
     t = F.col("_change_type")
     joined = feed.join(rv, "_commit_version")
     per_run = joined.groupBy("run_id").agg(
