@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from tidemark.llm import vectors
 
@@ -27,6 +28,27 @@ def test_recall_against_all_pairs(spark, monkeypatch):
     assert np.mean([got[i].component_id == got[int(j)].component_id for i, j in np.argwhere(truth)]) > 0.97
 
 
+def _two_groups(rng, size: int, others: int, width: int = 64) -> np.ndarray:
+    """Two tight groups whose members are all near each other, also across the groups, among other vectors."""
+    centre, aside = np.eye(width)[0], np.eye(width)[1]
+    groups = [centre + side * 0.08 * aside + rng.normal(size=(size, width)) * 0.002 for side in (-1, 1)]
+    return np.vstack([*groups, rng.normal(size=(others, width)) + 1.5 * centre])
+
+
+@pytest.mark.parametrize("size,part_rows", [(100, 4096), (700, 4096), (300, 200)])
+def test_two_tight_groups_are_one(spark, monkeypatch, size, part_rows):
+    """More near vectors than a neighbour list can hold, in one task and in several."""
+    monkeypatch.setattr(vectors, "PART_ROWS", part_rows)
+    x = _two_groups(np.random.default_rng(5), size, 300)
+    rows = [(i, v.tolist(), 1, "s") for i, v in enumerate(x)]
+    got = {r.vec_id: r for r in vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int, shard string")).collect()}
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    truth = (u @ u.T >= 0.98).sum(axis=1) - 1
+    assert (truth[:2 * size] == 2 * size - 1).all()
+    assert [got[i].n_links for i in range(len(x))] == truth.tolist()
+    assert {got[i].component_id for i in range(2 * size)} == {0}
+
+
 def test_odd_vectors(spark):
     one = [1.0, 0.0]
     rows = [(0, one, 1, ""), (1, one, 1, ""), (2, one, 2, ""), (3, one, None, ""), (4, None, 1, ""), (5, [0.0, -0.0], 1, ""),

@@ -4,6 +4,10 @@ Vectors are dealt to the shards of their nearest centroids, so neighbouring shar
 Each shard links its vectors to a few near ones in different directions; the neighbour lists
 of all shards are united. A search starts at the shard's medoid, walks greedily to the query
 and then spreads over everything near it. Only cosines computed in double precision count.
+
+Each shard audits its searches: for a part of its vectors it compares what was found with all
+that there is, and where a link is missing, the shard is compared in full, block by block. A
+shard with very many vectors is cut into parts, and every two parts are searched by a task.
 """
 
 from __future__ import annotations
@@ -21,6 +25,9 @@ MAX_CENTROIDS = 16384  # the bounded sample that the shards are fitted on
 OVERLAP, MARGIN = 8, 0.1  # a vector joins at most so many shards, all about as near as its nearest
 APART = 0.9  # centroids of a label have a smaller cosine than this
 POOL, DEGREE, BEAM = 48, 16, 12
+PART_ROWS = 4096  # a task takes two parts of a large shard, each of about so many vectors
+AUDITED = 8  # of so many searches one is audited
+BLOCK = 512
 SPREAD = 0.02  # how far below the limit a vector may lie and still lead on
 
 
@@ -65,8 +72,8 @@ def _assign(centroids: dict[int, np.ndarray]):
 def neighbours(x: np.ndarray) -> list[np.ndarray]:
     """Pruned neighbour lists: a candidate goes if a chosen neighbour is clearly nearer to it."""
     out = []
-    for at in range(0, len(x), 512):
-        sims = x[at:at + 512] @ x.T
+    for at in range(0, len(x), BLOCK):
+        sims = x[at:at + BLOCK] @ x.T
         sims[np.arange(len(sims)), at + np.arange(len(sims))] = -2
         pool = np.argpartition(-sims, min(POOL, len(x) - 1), axis=1)[:, :POOL] if len(x) > POOL else np.tile(np.arange(len(x)), (len(sims), 1))
         for row, candidates in enumerate(pool):
@@ -110,10 +117,44 @@ def search(x: np.ndarray, lists: list[np.ndarray], start: int, query: int, least
         sims[reached] = x[reached] @ x[query]
 
 
+def _all_near(x: np.ndarray, rows: np.ndarray, least: float) -> np.ndarray:
+    """Which rows of ``x`` lie near each of ``rows``, by comparing them all."""
+    near = x[rows] @ x.T >= least
+    near[np.arange(len(rows)), rows] = False
+    return near
+
+
+def linked_rows(x: np.ndarray, lists: list[np.ndarray], home: np.ndarray, least: float) -> np.ndarray:
+    """A row of flags for each row of ``x``: the rows linked with it, for rows that are at ``home`` here."""
+    near = np.zeros((len(x), len(x)), bool)
+    medoid = int((x @ x.mean(axis=0)).argmax())
+    for i in np.flatnonzero(home):
+        near[i, search(x, lists, medoid, i, least)] = True
+    near |= near.T & home[:, None]  # what one of two finds holds for both
+    audited = np.flatnonzero(home & (np.random.default_rng(len(x)).random(len(x)) * AUDITED < 1))
+    if (_all_near(x, audited, least) & ~near[audited]).any():
+        for at in range(0, len(x), BLOCK):
+            rows = np.arange(at, min(at + BLOCK, len(x)))
+            near[rows] |= _all_near(x, rows, least) & home[rows, None]
+    return near
+
+
+def _least_reached(near: np.ndarray) -> np.ndarray:
+    """For each row the least row that links lead to, itself included."""
+    root, before = np.arange(len(near)), None
+    while before is None or (root != before).any():
+        before = root.copy()
+        for at in range(0, len(near), BLOCK):
+            either = near[at:at + BLOCK] | near[:, at:at + BLOCK].T
+            root[at:at + BLOCK] = np.minimum(root[at:at + BLOCK], np.where(either, root, len(near)).min(axis=1))
+        root = root[root]
+    return root
+
+
 def _search(least: float):
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        ids, sizes = table.column("id").to_numpy(), table.column("copies").to_numpy()
+        ids, sizes, part = (table.column(c).to_numpy() for c in ("id", "copies", "part"))
         x = _unit(table.column("vector"), len(ids))
         lists = []
         for near in table.column("near").to_pylist():  # neighbours from other shards lie elsewhere
@@ -124,27 +165,29 @@ def _search(least: float):
             for j in near.tolist():
                 back[j].append(i)
         lists = [np.union1d(a, np.array(b, np.int64)) for a, b in zip(lists, back, strict=True)]
-        medoid = int((x @ x.mean(axis=0)).argmax())
-        # Every vector is searched for once, in the shard of its nearest centroid.
-        links = [search(x, lists, medoid, i, least) if home else np.zeros(0, np.int64)
-                 for i, home in enumerate(table.column("home").to_pylist())]
-        a, b = np.repeat(np.arange(len(ids)), [*map(len, links)]), np.concatenate(links)
-        root, before = np.arange(len(ids)), None  # the least row that links lead to
-        while before is None or (root != before).any():
-            before = root.copy()
-            lower = np.minimum(root[a], root[b])
-            np.minimum.at(root, a, lower)
-            np.minimum.at(root, b, lower)
-            root = root[root]
-        return pa.table({"id": ids, "home": table.column("home"), "linked": [int(sizes[n].sum()) for n in links], "root": ids[root]})
+        # Every vector is searched for in the shard of its nearest centroid only.
+        near = linked_rows(x, lists, table.column("home").to_numpy(), least)
+        root = _least_reached(near)
+        if part.min() < part.max():  # links within a part are counted by the part's own task
+            near &= part[:, None] != part
+        return pa.table({"id": ids, "home": table.column("home"), "linked": near @ sizes, "root": ids[root]})
     return run
 
 
+def _in_parts(members: DataFrame) -> DataFrame:
+    """``members`` once for each task that takes them: ``low`` and ``high`` are the two parts of the shard it compares."""
+    large = members.groupBy("label", "shard").agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")).where("parts > 1")
+    numbered = members.join(large, ["label", "shard"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    return numbered.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).withColumns(
+        {"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other")
+
+
 def near_duplicates(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     """One row per row of ``vectors`` (vec_id, embedding, label): ``n_links``, ``component_id``, ``kept``.
 
-    Vectors of one label are linked when the search finds them and their cosine is ``least`` or
-    more. Equal vectors count as found and are searched for once. Rows with a NULL label, and
+    Vectors of one label are linked when their cosine is ``least`` or more and the search, or
+    the full comparison that follows a search with gaps, finds them. Equal vectors count as found and are searched for once. Rows with a NULL label, and
     vectors that are NULL, empty, zero or hold a NULL or non-finite value, are linked with
     nothing. All vectors of a label must have one length. Other columns are not used.
     """
@@ -166,11 +209,12 @@ def near_duplicates(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     schema = "label long, vector array<double>, id long, copies long"
     members = cut_lineage(classes.select("label", "vector", "id", "copies").mapInArrow(
         _assign(units), f"{schema}, shard int, home boolean"), "shard-members")
-    lists = members.groupBy("label", "shard").applyInArrow(_graph, "id long, near array<long>")
+    members, task = _in_parts(members), ["label", "shard", "low", "high"]
+    lists = members.groupBy(*task).applyInArrow(_graph, "id long, near array<long>")
     united = lists.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    found = cut_lineage(members.join(united, "id").groupBy("label", "shard").applyInArrow(
+    found = cut_lineage(members.join(united, "id").groupBy(*task).applyInArrow(
         _search(least), "id long, home boolean, linked long, root long"), "vector-links")
-    linked = found.where("home").select("id", "linked")
+    linked = found.where("home").groupBy("id").agg(F.sum("linked").alias("linked"))
     groups = components(found.where("id <> root").select(F.col("id").alias("a"), F.col("root").alias("b")))
     named = classes.join(linked, "id").join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "label", "vector", (F.col("linked") + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
