@@ -135,14 +135,17 @@ def resume_run(spark: SparkSession, root: str, provider, as_of, run_id: int = 36
     return result.select(KEY, "calls", "outcome", "response_text")
 
 
-def refresh_run(spark: SparkSession, root: str, run_id: int = 366) -> DataFrame:
-    """One full daily cycle from a run's recorded answers; returns the new feature table."""
+def refresh_run(spark: SparkSession, root: str, run_id: int = 366, work: str | None = None) -> DataFrame:
+    """One full daily cycle from a run's recorded answers; returns the new feature table.
+
+    Repeated with the same ``work`` folder, it goes on after the last step that was written.
+    """
     features = read_table(spark, root, "features")
     answers = read_table(spark, root, "raw_responses").where(F.col("run_id") == F.lit(run_id))
     history = read_table(spark, root, "feature_history")
     feed = read_table(spark, root, "change_feed")
     version = (max_version(feed) or 0) + 1
-    work = new_location(spark, f"refresh-run-{run_id}")
+    work = work or new_location(spark, f"refresh-run-{run_id}")
     result = refresh_cycle(spark, features, answers, history, version, f"{work}/run={run_id}", f"{work}/feed", feed)
     return result.table
 
@@ -164,9 +167,9 @@ def refresh_backlog_cycles(spark: SparkSession, root: str, run_ids: list[int], w
     return features
 
 
-def refresh_backlog(spark: SparkSession, root: str) -> DataFrame:
-    """Catch up on runs 366 and 367 in order; returns the final feature table."""
-    return refresh_backlog_cycles(spark, root, [366, 367], new_location(spark, "refresh-backlog"))
+def refresh_backlog(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Catch up on runs 366 and 367 in order, after those finished in ``work``; returns the final feature table."""
+    return refresh_backlog_cycles(spark, root, [366, 367], work or new_location(spark, "refresh-backlog"))
 
 
 def replay_history(feed: DataFrame, runs: DataFrame, leftover_step: int = 2**62) -> DataFrame:
