@@ -159,6 +159,15 @@ def test_run_by_run_replay_writes_each_run_and_equals_the_rebuild(spark):
     assert rows_of(again) == rows_of(stepped)
 
 
+def test_replay_takes_runs_that_span_billions_of_versions(spark):
+    from tidemark.plans.refresh import replay_history
+
+    runs = spark.createDataFrame([(1, 1, 2), (2, 3, 9_000_000_000)], "run_id long, first_version long, last_version long")
+    replayed = replay_history(spark.createDataFrame(EXAMPLE, CHANGE_FEED), runs)
+    assert summary(replayed) == EXPECTED
+    assert {(r._commit_version <= 2, r.applied_run) for r in replayed.collect()} == {(True, 1), (False, 2)}
+
+
 def test_closed_rows_without_a_successor_are_reported(spark):
     """Made-up histories: of a closed row, the end must be the start of a later row."""
     from tidemark.sources.schemas import HISTORY

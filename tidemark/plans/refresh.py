@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import enrich, ledger, scd2
 from tidemark.plans.answer_jobs import CHOSEN_SQL
+from tidemark.plans.feed_jobs import run_versions
 from tidemark.plans.history_jobs import SCD2_FULL_REBUILD_SQL
 from tidemark.operators.feed import capture_changes, max_version, unique_rows
 from tidemark.operators.updates import apply_updates
@@ -182,11 +183,8 @@ def replay_history(feed: DataFrame, runs: DataFrame, leftover_step: int = 2**62)
     upkeep). The result is therefore one chaining and numbering by version, computed in
     one plan; ``applied_run`` records the step that added each row.
     """
-    ranged = runs.where(F.col("first_version").isNotNull() & F.col("last_version").isNotNull())
-    version_run = (ranged.select("run_id", F.explode(F.sequence("first_version", "last_version"))
-                                 .alias("_commit_version"))
-                         .groupBy("_commit_version").agg(F.min("run_id").alias("applied_run")))
     images = scd2.pending_images(feed, None)
+    version_run = run_versions(images, runs).groupBy("_commit_version").agg(F.min("run_id").alias("applied_run"))
     step_of = (images.select("_commit_version").distinct()
                      .join(version_run, "_commit_version", "left")
                      .select("_commit_version",
@@ -204,12 +202,11 @@ def replay_run_by_run(spark: SparkSession, feed: DataFrame, runs: DataFrame, wor
     This is one job per run, meant for replays that need each run's state; the
     incremental cursor skips any version at or below one already applied.
     """
-    ranged = runs.where(F.col("first_version").isNotNull() & F.col("last_version").isNotNull())
-    version_run = (ranged.select("run_id", F.explode(F.sequence("first_version", "last_version"))
-                                 .alias("_commit_version"))
-                         .groupBy("_commit_version").agg(F.min("run_id").alias("_run")))
-    # One row per run (its version range): a commit-log-sized list that drives the steps.
-    spans = version_run.groupBy("_run").agg(F.min("_commit_version"), F.max("_commit_version")).orderBy("_run")
+    version_run = run_versions(feed, runs).groupBy("_commit_version").agg(F.min("run_id").alias("_run"))
+    # One row per run (its version range, NULL without versions): a list that drives the steps.
+    ranged = runs.where("first_version <= last_version").select(F.col("run_id").alias("_run")).distinct()
+    spans = ranged.join(version_run, "_run", "left").groupBy("_run").agg(
+        F.min("_commit_version"), F.max("_commit_version")).orderBy("_run")
     history = scd2.empty_history(spark)
     cols = CHANGE_FEED.fieldNames()
     for run, lo, hi in [tuple(r) for r in spans.collect()]:
