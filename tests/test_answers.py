@@ -125,3 +125,22 @@ def test_enrich_rows_calls_once_per_key_and_keeps_failures_as_data(spark):
     assert failed == {10, 20, 30, 40}
     ok = {r.core_feature_id: r.content[1]["text"] for r in out if r.error is None}
     assert ok[7] == "news for p7"
+
+
+def test_a_large_run_is_loaded_by_several_tasks(spark):
+    """Made-up answers of one run: no task may have to hold them all."""
+    import tempfile
+
+    from tidemark.plans.answer_jobs import ingest_responses
+    from tidemark.sources.schemas import FEATURES, RAW_RESPONSES
+    from tidemark.sources.tables import conform
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    answers = spark.range(2000).selectExpr("id core_feature_id", "7L run_id", "array(struct('text' type, 'made up' text)) content",
+                                           "string(null) error", "timestamp '2026-01-05 02:00:00' responded_at")
+    conform(answers, RAW_RESPONSES).write.parquet(f"{root}/raw_responses.parquet")
+    keys = answers.select("core_feature_id")
+    spark.createDataFrame([], FEATURES).unionByName(keys, allowMissingColumns=True).write.parquet(f"{root}/features.parquet")
+    loaded = ingest_responses(spark, root)
+    assert loaded.count() == 2000
+    assert len(loaded.inputFiles()) > 1

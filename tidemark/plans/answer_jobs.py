@@ -13,7 +13,7 @@ from tidemark.operators.updates import apply_updates as apply_keyed_updates
 from tidemark.operators.updates import update_where as update_rows
 from tidemark.session import materialize, new_location, report
 from tidemark.sources.schemas import KEY, RAW_RESPONSES
-from tidemark.sources.tables import read_path, read_table
+from tidemark.sources.tables import range_for_partitioned_write, read_path, read_table
 
 # Text of the first non-NULL block of an answer, and the gate outcome, in DuckDB SQL.
 _TEXT_SQL = "list_filter(content, lambda b: b.text IS NOT NULL)[1].text"
@@ -236,7 +236,7 @@ def error_rate_by_maker(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     """Recorded answers with exact repeats dropped and NULL or unknown keys set aside,
-    written once partitioned by run."""
+    written once partitioned by run; the answers of a large run are spread over several tasks."""
     raw = read_table(spark, root, "raw_responses").distinct()
     keys = read_table(spark, root, "features").select(KEY).where(F.col(KEY).isNotNull()).distinct()
     known = raw.join(keys, KEY, "left_semi")
@@ -244,7 +244,7 @@ def ingest_responses(spark: SparkSession, root: str) -> DataFrame:
     materialize(spark, aside.withColumn("reason", F.when(F.col(KEY).isNull(), "null_key").otherwise("unknown_key")),
                 "answers-set-aside")
     path = new_location(spark, "answers")
-    known.repartition("run_id").write.partitionBy("run_id").parquet(path)
+    range_for_partitioned_write(known, ["run_id", KEY]).write.partitionBy("run_id").parquet(path)
     return read_path(spark, path, RAW_RESPONSES)
 
 
