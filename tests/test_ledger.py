@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 from collections import Counter
@@ -18,6 +19,10 @@ def new_folder() -> str:
     return tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
 
+def lines_of(folder):
+    return [line for name in os.listdir(folder) if name[0] not in "_." for line in open(f"{folder}/{name}")]
+
+
 def requests(spark, n):
     return spark.range(n).selectExpr("id core_feature_id", "'request' prompt")
 
@@ -35,7 +40,7 @@ def test_a_killed_worker_repeats_no_answered_call(spark):
 
     with pytest.raises(Exception):
         ledger.ask(requests(spark, 100), provider, work, 1, AT)
-    stored = {name.split(".")[0] for name in os.listdir(f"{work}/attempt-1") if name[0] not in "_."}
+    stored = {str(json.loads(line)["core_feature_id"]) for line in lines_of(f"{work}/attempt-1")}
     assert 0 < len(stored) < 100
     open(f"{bomb}/off", "w").close()
     answers = ledger.last_answers(ledger.ask(requests(spark, 100), provider, work, 1, AT)).collect()
@@ -62,3 +67,21 @@ def test_only_failed_keys_are_called_again(spark):
             ledger.ask(requests(spark, 5), provider, work, 1, AT, attempts=3)).collect()}
         assert got == {0: (1, None), 1: (2, None), 2: (3, None), 3: (3, "ValueError: 3"), 4: (3, "ValueError: 3")}
         assert len(os.listdir(calls)) == 1 + 2 + 3 + 3 + 3
+
+
+def test_answers_share_few_files(spark):
+    work = new_folder()
+    answers = ledger.ask(requests(spark, 3000), lambda: lambda row, timeout_s, options: [], work, 1, AT)
+    assert answers.count() == len(lines_of(f"{work}/attempt-1")) == 3000
+    assert len([name for name in os.listdir(f"{work}/attempt-1") if name.endswith(".json")]) < 50
+
+
+def test_an_unfinished_line_is_no_answer(spark):
+    """A made-up ledger whose last line was cut off when its worker was lost."""
+    work = new_folder()
+    os.mkdir(f"{work}/attempt-1")
+    with open(f"{work}/attempt-1/lost.json", "w") as out:
+        out.write('{"core_feature_id": 1, "run_id": 1, "responded_at": "2026-01-05T02:00:00", "attempt": 1, "error": "old"}\n'
+                  '{"core_feature_id": 2, "run_id": 1, "respon')
+    answers = ledger.ask(requests(spark, 4), lambda: lambda row, timeout_s, options: [], work, 1, AT)
+    assert {r.core_feature_id: r.error for r in answers.collect()} == {0: None, 1: "old", 2: None, 3: None}
