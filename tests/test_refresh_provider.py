@@ -13,6 +13,10 @@ from tidemark.plans.refresh import refresh_with_provider
 from tidemark.sources.tables import read_table
 
 
+def answer_files(ledger):
+    return [name for _, _, names in os.walk(ledger) for name in names if name.endswith(".json")]
+
+
 def test_cycle_with_provider_calls_once_and_restarts_without_calls(spark, sf0001):
     calls = tempfile.mkdtemp(prefix="run-", dir="/tmp")
 
@@ -34,6 +38,7 @@ def test_cycle_with_provider_calls_once_and_restarts_without_calls(spark, sf0001
     assert len(os.listdir(calls)) == keys
     again = refresh_with_provider(spark, features, history, provider, 368, 5000, at, f"{work}/run", f"{work}/feed")
     assert first.status.where("calls = 1").count() == keys
+    assert len(answer_files(f"{work}/run/ledger")) < keys / 2
     assert len(os.listdir(calls)) == keys
     assert sorted(map(tuple, first.table.collect()), key=repr) == sorted(map(tuple, again.table.collect()), key=repr)
     updated = first.table.where(F.col("core_feature_news").startswith("Made-up update")).select("core_feature_id")
