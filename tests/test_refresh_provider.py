@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import functions as F
 
-from tidemark.plans.refresh import refresh_with_provider
+from tidemark.plans.refresh import refresh_with_provider, resume_run
 from tidemark.sources.tables import read_table
 
 
@@ -45,3 +45,23 @@ def test_cycle_with_provider_calls_once_and_restarts_without_calls(spark, sf0001
     assert updated.count() > 0
     assert updated.where(F.col("core_feature_id") % 2 == 1).count() == 0
     assert first.history.where("is_current AND core_feature_news LIKE 'Made-up update%'").count() > 0
+
+
+def test_a_resumed_run_keeps_all_rounds_in_few_files(spark):
+    """A made-up table whose keys all fail once."""
+    from tidemark.sources.schemas import FEATURES, RAW_RESPONSES
+
+    def provider():
+        def call(row, timeout_s, options):
+            if row["attempt"] == 1:
+                raise ValueError("made-up failure")
+            return [{"type": "text", "text": "made-up news"}]
+        return call
+
+    root, work = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    keys = spark.range(500).withColumnRenamed("id", "core_feature_id")
+    spark.createDataFrame([], FEATURES).unionByName(keys, allowMissingColumns=True).write.parquet(f"{root}/features.parquet")
+    spark.createDataFrame([], RAW_RESPONSES).write.parquet(f"{root}/raw_responses.parquet")
+    result = resume_run(spark, root, provider, datetime(2026, 1, 3, 3), work=work)
+    assert result.where("calls = 2 AND outcome = 'updated'").count() == 500
+    assert len(answer_files(f"{work}/ledger")) < 50
