@@ -76,6 +76,23 @@ def test_answers_share_few_files(spark):
     assert len([name for name in os.listdir(f"{work}/attempt-1") if name.endswith(".json")]) < 50
 
 
+def test_calls_are_spread_over_tasks_and_made_once(spark):
+    def provider():
+        from pyspark import TaskContext
+
+        def call(row, timeout_s, options):
+            return [{"type": "text", "text": str(TaskContext.get().partitionId())}]
+        return call
+
+    one_each = ledger.ask(requests(spark, 500), provider, new_folder(), 1, AT, concurrency=2).collect()
+    assert len(one_each) == 500 and {r.content[0].text for r in one_each} == {"0", "1"}
+
+    def quick():
+        return lambda row, timeout_s, options: []
+    threads = ledger.ask(requests(spark, 5000), quick, new_folder(), 1, AT, concurrency=8, threads_per_task=4)
+    assert sorted(r.core_feature_id for r in threads.collect()) == list(range(5000))
+
+
 def test_an_unfinished_line_is_no_answer(spark):
     """A made-up ledger whose last line was cut off when its worker was lost."""
     work = new_folder()

@@ -91,12 +91,17 @@ def _caller(provider: Provider, folder: str, run_id: int, attempt: int, as_of: d
             store(answer)
             return 1
 
+        def some(rows: Iterator[dict]) -> int:
+            return sum(map(one, rows))
+
         call = None
         try:
             with ThreadPoolExecutor(max_workers=threads) as pool:
                 for rows in batches:
                     call = call or provider()
-                    yield pd.DataFrame({"calls": [sum(pool.map(one, rows.to_dict("records")))]})
+                    # All threads take their rows from one iterator, which costs less than a future per row.
+                    left = iter(rows.to_dict("records"))
+                    yield pd.DataFrame({"calls": [sum(pool.map(some, [left] * threads))]})
         finally:
             if out is not None:
                 out.close()
@@ -104,18 +109,20 @@ def _caller(provider: Provider, folder: str, run_id: int, attempt: int, as_of: d
 
 
 def ask(requests: DataFrame, provider: Provider, ledger: str, run_id: int, as_of: datetime, attempts: int = 1,
-        concurrency: int = 10, threads_per_task: int = 2, timeout_s: float = 300.0,
+        concurrency: int = 10, threads_per_task: int | None = None, timeout_s: float = 300.0,
         options: dict | None = None) -> DataFrame:
     """All calls made for ``requests`` (one row per key) as answers with their ``attempt`` from 1.
 
     A key is called until a call succeeds, ``attempts`` times at most, with never more than
-    ``concurrency`` calls in flight. ``provider()`` is made once per task and returns
+    ``concurrency`` calls in flight. They are spread over as many tasks as the cluster runs at once;
+    with fewer cores than calls each task has several threads, or ``threads_per_task`` if given.
+    ``provider()`` is made once per task and returns
     ``call(request, timeout_s, options)``, which gives text blocks or raises, and keeps to the
     time limit; a request also holds the ``attempt``. ``ledger`` is a folder that all workers
     reach; calling again with the same one continues where it stopped.
     """
     spark = requests.sparkSession
-    threads = max(1, min(threads_per_task, concurrency))
+    threads = max(1, min(threads_per_task or -(-concurrency // spark.sparkContext.defaultParallelism), concurrency))
     tasks = max(1, concurrency // threads)
     rounds, due = [], requests
     for attempt in range(1, attempts + 1):
