@@ -65,3 +65,29 @@ def test_a_resumed_run_keeps_all_rounds_in_few_files(spark):
     result = resume_run(spark, root, provider, datetime(2026, 1, 3, 3), work=work)
     assert result.where("calls = 2 AND outcome = 'updated'").count() == 500
     assert len(answer_files(f"{work}/ledger")) < 50
+
+
+def test_every_round_of_a_resumed_run_uses_all_calls_in_flight(spark):
+    """A made-up table whose keys all fail twice, on as many tasks as there may be calls at once."""
+    from tidemark.sources.schemas import FEATURES, RAW_RESPONSES
+
+    seen = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def provider():
+        from pyspark import TaskContext
+
+        def call(row, timeout_s, options):
+            open(f"{seen}/{row['attempt']}-{TaskContext.get().partitionId()}", "w").close()
+            if row["attempt"] < 3:
+                raise ValueError("made-up failure")
+            return [{"type": "text", "text": "made-up news"}]
+        return call
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    keys = spark.range(500).withColumnRenamed("id", "core_feature_id")
+    spark.createDataFrame([], FEATURES).unionByName(keys, allowMissingColumns=True).write.parquet(f"{root}/features.parquet")
+    spark.createDataFrame([], RAW_RESPONSES).write.parquet(f"{root}/raw_responses.parquet")
+    assert resume_run(spark, root, provider, datetime(2026, 1, 3, 3)).where("calls = 3").count() == 500
+    # Ten calls may be in flight: one per task where ten cores or more are free, else a few per task.
+    threads = -(-10 // spark.sparkContext.defaultParallelism)
+    assert len(os.listdir(seen)) == 3 * (10 // threads)
