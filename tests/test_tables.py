@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 from datetime import datetime
 
-from tidemark.sources.schemas import FEATURES
-from tidemark.sources.tables import append_rows, create_table, scan_table, typed_ingest
+import pytest
+
+from tidemark.session import cut_lineage
+from tidemark.sources.schemas import CHANGE_FEED, FEATURES
+from tidemark.sources.tables import append_rows, create_table, publish_versions, read_path, scan_table, typed_ingest
 
 
 def test_create_append_scan_round_trip(spark):
@@ -27,3 +32,24 @@ def test_typed_ingest_rejects_first_null_field(spark):
     ok, bad = typed_ingest(spark.createDataFrame(rows, FEATURES), FEATURES.fieldNames(), FEATURES)
     assert [r.core_feature_id for r in ok.collect()] == [1]
     assert sorted(r.reason for r in bad.collect()) == ["car_manufacturer", "core_feature_id"]
+
+
+def test_versions_are_published_whole_and_all_at_once(spark):
+    """A made-up feed: one version longer than a batch of rows, and many short ones."""
+    rows = spark.createDataFrame([], CHANGE_FEED).unionByName(spark.range(25_000).selectExpr(
+        "id core_feature_id", "greatest(id - 24000, -1) _commit_version", "timestamp_micros(id) arrived_at",
+        "if(id % 2 = 0, 'é', null) core_feature_news"), allowMissingColumns=True)
+    stored = cut_lineage(rows.coalesce(1).sortWithinPartitions("_commit_version"))
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/feed"
+    publish_versions(stored, path)
+    folders = [name for name in os.listdir(path) if "=" in name]
+    assert len(folders) == stored.select("_commit_version").distinct().count() == 1001
+    assert all(len(os.listdir(f"{path}/{folder}")) == 1 for folder in folders)
+    back = read_path(spark, path, CHANGE_FEED)
+    assert back.exceptAll(stored).isEmpty() and stored.exceptAll(back).isEmpty()
+
+    broken = stored.withColumn("_commit_version", stored["_commit_version"] + 1).selectExpr(
+        "* except (core_feature_id)", "if(core_feature_id < 24900, core_feature_id, raise_error('made-up failure')) core_feature_id")
+    with pytest.raises(Exception, match="made-up failure"):
+        publish_versions(broken, f"{path}-2")
+    assert not os.path.exists(f"{path}-2")
