@@ -38,3 +38,15 @@ def test_odd_rows(spark):
     assert mixing.mix(docs.limit(0)).count() == 0
     with pytest.raises(ValueError, match="either"):
         mixing.mix(docs, None, None)
+
+
+def test_the_exponent_takes_few_jobs(spark):
+    sources = spark.range(1, 50).selectExpr("id * id * id tokens")
+    context = spark.sparkContext
+    context.setJobGroup("exponent", "search of the exponent")
+    try:
+        a = mixing.find_exponent(sources, max_repeats=2.0, steps=18)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert (49 ** 3) ** (1 - a) == pytest.approx(2.0, abs=1e-3)
+    assert len(context.statusTracker().getJobIdsForGroup("exponent")) < 18

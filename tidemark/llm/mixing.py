@@ -18,6 +18,7 @@ from tidemark.llm.columns import WORD
 from tidemark.session import cut_lineage
 
 BLOCK_TOKENS = 2_000_000
+STEPS_AT_ONCE = 5  # halvings of the exponent's range settled by one job
 RESULT = ("epoch", "place")
 
 
@@ -33,17 +34,23 @@ def find_exponent(sources: DataFrame, max_repeats: float | None = None,
         raise ValueError("give either max_repeats or min_entropy")
     most = float(sources.agg(F.max("tokens")).first()[0] or 1)
     low, high = 0.0, 1.0
-    for _ in range(steps):
-        a = (low + high) / 2
-        weight = F.pow(F.col("tokens") / most, F.lit(a))
-        total, spread, repeats = sources.agg(
-            F.sum(weight), F.sum(weight * F.log(weight)), F.max(weight / (F.col("tokens") / most))).first()
-        if total is None:
+    share = F.col("tokens") / most
+    weight = F.pow(share, "a")
+    for done in range(0, steps, STEPS_AT_ONCE):
+        now = min(STEPS_AT_ONCE, steps - done)
+        # One job tries every exponent that the next few halvings can reach.
+        reachable = [low + (high - low) * i / 2**now for i in range(1, 2**now)]
+        tried = {a: values for a, *values in sources.select("tokens", F.explode(F.lit(reachable)).alias("a")).groupBy("a").agg(
+            F.sum(weight), F.sum(weight * F.log(weight)), F.max(weight / share)).collect()}
+        if not tried:
             return 1.0
-        if max_repeats is not None:
-            low, high = (low, a) if repeats <= max_repeats else (a, high)
-        else:
-            low, high = (a, high) if math.log(total) - spread / total >= min_entropy else (low, a)
+        for _ in range(now):
+            a = (low + high) / 2
+            total, spread, repeats = tried[a]
+            if max_repeats is not None:
+                low, high = (low, a) if repeats <= max_repeats else (a, high)
+            else:
+                low, high = (a, high) if math.log(total) - spread / total >= min_entropy else (low, a)
     return high if max_repeats is not None else low
 
 
