@@ -58,3 +58,20 @@ def test_no_training_texts_and_empty(spark):
     docs = documents(spark, ["a b", None])
     assert {r.n_known for r in scoring.score(docs, F.lit(None).cast("boolean")).collect()} == {0}
     assert scoring.score(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_counting_takes_little_memory_at_a_time():
+    """Made-up texts of 12 MB in one block."""
+    import tracemalloc
+
+    import pyarrow as pa
+
+    texts = [" ".join(f"word{(i * j) % 997}" for j in range(150)) for i in range(10_000)]
+    batch = pa.RecordBatch.from_pydict({"text": texts, "train": [True] * len(texts), "block": [0] * len(texts)})
+    tracemalloc.start()
+    try:
+        (found,) = scoring._count([batch])
+        assert tracemalloc.get_traced_memory()[1] < 120e6
+    finally:
+        tracemalloc.stop()
+    assert sum(n for n, word in zip(found["n"].to_pylist(), found["word"].to_pylist()) if word) == 151 * len(texts)

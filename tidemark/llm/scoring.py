@@ -23,7 +23,7 @@ ORDER = 5  # bytes of context; a run of ORDER + 1 bytes is packed into 64 bits
 SHORTEST = 2
 END = "\n"  # ends a text and fills the context before it; no word holds it
 BLOCK_BYTES = 32 << 20
-SLICE_BYTES = 8 << 20  # of text handled at a time
+SLICE_BYTES = 1 << 20  # of text handled at a time; a task needs some 30 times as much memory for it
 COUNTS = "block long, word string, run long, n long"
 
 
@@ -75,7 +75,10 @@ def _block_counts(rows: pa.RecordBatch) -> tuple[pa.Table, tuple[np.ndarray, np.
     n = np.bincount(coded.indices.to_numpy(zero_copy_only=False), in_train, len(coded.dictionary))
     runs, starts, valid = byte_runs(words)
     flag = np.repeat(train, np.diff(np.append(starts, len(runs))))
-    marked = np.sort(((runs << 1) | flag)[valid])
+    runs <<= 1
+    runs |= flag
+    marked = runs[valid]
+    marked.sort()
     at = np.flatnonzero(np.concatenate([[True], marked[1:] != marked[:-1]]))
     counted = pa.table({"word": pa.concat_arrays([coded.dictionary, pa.array([END])]),
                         "n": np.append(n, train.sum()).astype(np.int64)})
@@ -179,14 +182,15 @@ class _Lookup:
 def _score(docs: pa.Table, table: pa.Table) -> pa.Table:
     pa.default_memory_pool().release_unused()
     is_word = pc.is_valid(table.column("word"))
-    words, runs = table.filter(is_word), table.filter(pc.invert(is_word))
+    words = table.select(["word", "value", "own"]).filter(is_word)
     known = words.column("word").combine_chunks()
     counts = words.column("value").to_numpy()
-    chance = _Lookup(runs.column("run").to_numpy(), runs.column("value").to_numpy())
+    chance = _Lookup(*(table.column(c).filter(pc.invert(is_word)).to_numpy() for c in ("run", "value")))
+    pa.default_memory_pool().release_unused()
     end = counts[pc.index(known, END).as_py()] if docs.num_rows else 0
     out = []
-    for batch in docs.combine_chunks().to_batches():
-        for part in slices(batch, "text", SLICE_BYTES // 4):
+    for batch in docs.to_batches():
+        for part in slices(batch, "text", SLICE_BYTES):
             lists = text_words(part.column("text"))
             coded = lists.flatten().dictionary_encode()
             count = counts[pc.index_in(coded.dictionary, value_set=known).to_numpy(zero_copy_only=False)][
