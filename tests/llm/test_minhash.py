@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from rows import ODD, documents, prose
 
@@ -74,6 +75,14 @@ def test_links_without_a_common_bucket_are_found(spark, monkeypatch):
     assert got == {i: i % 20 for i in range(40)}
 
 
+def test_texts_are_shingled_in_small_slices(monkeypatch):
+    seen, real = [], minhash.shingle_sets
+    monkeypatch.setattr(minhash, "shingle_sets", lambda texts, size: seen.append(texts.nbytes) or real(texts, size))
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(600)), "text": [prose(i, 10) + " x" * 5000 for i in range(600)]})
+    assert sum(part.num_rows for part in minhash._signatures(4)([batch])) == 600
+    assert sum(seen) > 6_000_000 and max(seen) < 1_100_000
+
+
 def test_components(spark):
     rng = random.Random(9)
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(rng.randrange(200, 300), rng.randrange(200, 300)) for _ in range(70)]

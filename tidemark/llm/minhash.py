@@ -30,6 +30,7 @@ from tidemark.session import Stages, cut_lineage
 
 BINS, BANDS = 128, 32
 RANGES = 8  # of shingles, joined one after another
+SLICE_BYTES = 1 << 20  # of text, shingled at a time
 _rng = np.random.default_rng(20240607)
 #: For each bin, the order in which it asks other bins for a value when it is empty.
 DONORS = np.argsort(_rng.random((BINS, BINS)), axis=1)
@@ -94,7 +95,7 @@ def leading(shingles: np.ndarray, frequent: np.ndarray, ranks: np.ndarray, perce
 def _signatures(size: int):
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(part.column("text"), size)
                 same = [blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
                 yield pa.RecordBatch.from_arrays([
@@ -107,7 +108,7 @@ def _signatures(size: int):
 def _leading(size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 sets = shingle_sets(part.column("text"), size)
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
@@ -119,7 +120,7 @@ def _leading(size: int, percent: int, frequent: np.ndarray, ranks: np.ndarray):
 def _sets(size: int):
     def run(batches):
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 sets = [s.view(np.int64) for s in shingle_sets(part.column("text"), size)]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])

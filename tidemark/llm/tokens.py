@@ -96,10 +96,15 @@ class WordTokenizer:
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 8 << 20):
-    """``batch`` in consecutive slices of about ``most_bytes`` of text, to bound memory."""
+    """``batch`` in consecutive slices of about ``most_bytes`` of text, to bound memory.
+
+    Once they are used up, memory that Arrow keeps for later goes back to the system, as
+    workers live on and share a machine with the JVM.
+    """
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
     part, start = np.cumsum(sizes) // most_bytes, 0
     for end in [*(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]:
         if end > start:
             yield batch.slice(start, end - start)
         start = end
+    pa.default_memory_pool().release_unused()
