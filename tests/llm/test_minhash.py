@@ -75,6 +75,14 @@ def test_links_without_a_common_bucket_are_found(spark, monkeypatch):
     assert got == {i: i % 20 for i in range(40)}
 
 
+def test_texts_without_room_for_a_link_are_not_paired(spark):
+    """500 texts of 100 shingles, each alone, share what follows their first 15; two more meet earlier."""
+    late = [(1, i, i, 100, 15) for i in range(500)]
+    early = [(1, 1000, 1000, 100, 11), (1, 1001, 1001, 100, 9)]
+    met = spark.createDataFrame(late + early, "shingle long, component long, doc_id long, n long, at int")
+    assert [tuple(r) for r in minhash._fitting(met, 80).collect()] == [(1000, 100, 1001, 100)]
+
+
 def test_texts_are_shingled_in_small_slices(monkeypatch):
     seen, real = [], minhash.shingle_sets
     monkeypatch.setattr(minhash, "shingle_sets", lambda texts, size: seen.append(texts.nbytes) or real(texts, size))

@@ -30,6 +30,7 @@ from tidemark.session import Stages, cut_lineage
 
 BINS, BANDS = 128, 32
 RANGES = 8  # of shingles, joined one after another
+TEXT_PARTS = 4  # in which texts are picked for a closer look
 SLICE_BYTES = 1 << 20  # of text, shingled at a time
 _rng = np.random.default_rng(20240607)
 #: For each bin, the order in which it asks other bins for a value when it is empty.
@@ -127,9 +128,23 @@ def _sets(size: int):
     return run
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _sets_of(pairs: DataFrame, rows: DataFrame, size: int, stages: Stages) -> list[DataFrame]:
+    """The shingle sets of all texts in ``pairs``, in parts.
+
+    The parts are made one after another, so that few texts are shuffled at a time.
+    """
+    ids = stages.store(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "paired-texts")
+    parts = []
+    for part in range(TEXT_PARTS):
+        of = lambda df: df.where(F.pmod(F.xxhash64("doc_id"), F.lit(TEXT_PARTS)) == part)
+        texts = of(rows).join(of(ids), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("text").alias("text"))
+        parts.append(stages.store(texts.mapInArrow(_sets(size), "doc_id long, shingles array<long>"), "shingle-sets"))
+    return parts
+
+
+def _confirmed(pairs: DataFrame, sets: list[DataFrame], percent: int) -> DataFrame:
     """The pairs (a, b) whose shingle sets have ``percent`` of their union in common."""
-    of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}"))
+    of = lambda side: reduce(DataFrame.unionByName, sets).select(F.col("doc_id").alias(side), F.col("shingles").alias(f"of_{side}"))
     common = F.size(F.array_intersect("of_a", "of_b"))
     return pairs.join(of("b"), "b").join(of("a"), "a").where(
         100 * common >= percent * (F.size("of_a") + F.size("of_b") - common)).select("a", "b")
@@ -163,6 +178,26 @@ def _agreeing(keys: DataFrame, found: DataFrame, stages: Stages) -> DataFrame:
         "a", F.col("doc_id").alias("b")).distinct()
 
 
+def _side(rows: DataFrame, side: str) -> DataFrame:
+    return rows.select(*[c if c == "shingle" else F.col(c).alias(f"{c}_{side}") for c in rows.columns])
+
+
+def _fitting(met: DataFrame, percent: int) -> DataFrame:
+    """Pairs of texts of different groups that meet in a shingle early enough to be similar by ``percent``.
+
+    What two sets share lies behind their first common shingle in either set. So a text has room
+    only for partners up to a certain size, and others are never paired with it. Groups are paired
+    before their texts, so texts of one large group never meet each other.
+    """
+    texts = met.select("shingle", "component", "doc_id", "n", F.expr(f"{100 + percent} * (n - at) - {percent} * n").alias("room"))
+    groups = texts.groupBy("shingle", "component").agg(F.min("n").alias("n"), F.max("room").alias("room"))
+    fits = f"{percent} * n_a <= room_b and {percent} * n_b <= room_a"
+    apart = _side(groups, "a").join(_side(groups, "b"), "shingle").where(f"component_a < component_b and {fits}")
+    for side in "ab":
+        apart = apart.drop(f"n_{side}", f"room_{side}").join(_side(texts, side), ["shingle", f"component_{side}"]).where(fits)
+    return apart.select("doc_id_a", "n_a", "doc_id_b", "n_b").distinct()
+
+
 def _missing(leads: DataFrame, percent: int, stages: Stages) -> DataFrame:
     """All pairs (a, b) of different groups that can still be similar by ``percent``.
 
@@ -177,18 +212,14 @@ def _missing(leads: DataFrame, percent: int, stages: Stages) -> DataFrame:
             F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("shingle")
         met.append(stages.store(rows.join(several, "shingle"), "open-shingles"))
     met = reduce(DataFrame.unionByName, met)
-    # Groups are paired before their texts, so texts of one large group never meet each other.
-    sides = met.select("shingle", "component").distinct()
-    apart = sides.withColumnRenamed("component", "of_a").join(sides.withColumnRenamed("component", "of_b"), "shingle").where("of_a < of_b")
-    of = lambda side: met.select("shingle", F.col("component").alias(f"of_{side}"), F.col("doc_id").alias(side),
-                                 F.col("n").alias(f"n_{side}"), F.col("at").alias(f"at_{side}"))
-    both = apart.join(of("a"), ["shingle", "of_a"]).join(of("b"), ["shingle", "of_b"])
-    # What two sets share lies behind their first common shingle in either set. Of the set whose
-    # leading part ends first in the order, all that it shares lies in both leading parts or in its rest.
-    behind = F.least(F.col("n_a") - F.col("at_a"), F.col("n_b") - F.col("at_b"))
+    shared = met.groupBy("doc_id", "n").agg(F.collect_set("shingle").alias("shared"))
+    # Of the set whose leading part ends first in the order, all that it shares lies in both leading
+    # parts or in its rest.
+    common = F.size(F.array_intersect("shared_a", "shared_b"))
     rest = F.expr(f"({percent} * greatest(n_a, n_b) + 99) div 100 - 1")
-    return both.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"), F.max(behind).alias("behind")).where(
-        (100 + percent) * F.least(F.col("behind"), F.col("common") + rest) >= percent * (F.col("n_a") + F.col("n_b"))).select("a", "b").distinct()
+    return _fitting(met, percent).join(_side(shared, "a"), ["doc_id_a", "n_a"]).join(_side(shared, "b"), ["doc_id_b", "n_b"]).where(
+        (100 + percent) * (common + rest) >= percent * (F.col("n_a") + F.col("n_b"))).select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -214,10 +245,7 @@ def _grouped(rows: DataFrame, size: int, percent: int, stages: Stages) -> DataFr
         F.min_by("doc_id", F.xxhash64("doc_id", "band")).alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
     pairs = store(keys.withColumnRenamed("doc_id", "b").join(centres, ["band", "key"]).where("a <> b").groupBy("a", "b").agg(
         F.count("*").alias("bands")), "candidate-pairs")
-    sets_of = lambda pairs: store(rows.join(
-        pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "doc_id", "left_semi").mapInArrow(
-        _sets(size), "doc_id long, shingles array<long>").dropDuplicates(["doc_id"]), "shingle-sets")
-    sets = sets_of(pairs)
+    sets = _sets_of(pairs, rows, size, stages)
     # Most texts join their group through their likeliest centre; the other pairs are compared
     # only where they could still connect two groups.
     likely = pairs.groupBy("b").agg(F.max_by("a", F.struct("bands", "a")).alias("a"))
@@ -227,14 +255,14 @@ def _grouped(rows: DataFrame, size: int, percent: int, stages: Stages) -> DataFr
         F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b").join(likely, ["a", "b"], "left_anti")
     joined = lambda found, links: components(found.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
     found = joined(found, _confirmed(apart.unionByName(_agreeing(keys, found, stages)).distinct(), sets, percent))
-    stages.drop(sets, pairs)
+    stages.drop(*sets, pairs)
     placed = store(firsts.select("doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", F.coalesce("component", "doc_id").alias("component")), "placed-texts")
     leads = store(rows.mapInArrow(_leading(size, percent, *_frequent(rows, placed, size)), "doc_id long, n long, leading array<long>").join(
         placed, "doc_id"), "leading-shingles")
     missing = store(_missing(leads, percent, stages), "missing-pairs")
     stages.drop(leads)
-    found = joined(found, _confirmed(missing, sets_of(missing), percent))
+    found = joined(found, _confirmed(missing, _sets_of(missing, rows, size, stages), percent))
     named = firsts.select("same", F.col("doc_id").alias("node")).join(found, "node", "left").select(
         "same", F.coalesce("component", "node").alias("component_id"))
     return marks.join(named, "same", "left").select(
