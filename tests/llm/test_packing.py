@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -53,6 +54,30 @@ def test_pieces_rebuild_documents(spark):
     assert sum(p.length for p in pieces) > 0.95 * 256 * len(sequences)
 
 
+def test_large_batches_are_tokenized_in_little_memory():
+    text = prose(5, 2000)
+    batch = pa.record_batch({"group": [0] * 600, "doc_id": range(600), "text": [text] * 600})
+    run = packing._tokenize(open(FILE, encoding="utf-8").read(), 2)
+    list(run([batch.slice(0, 1)]))
+    tracemalloc.start()
+    try:
+        rows = sum(part.num_rows for part in run([batch]))
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 600
+    assert most < 3 * batch.column("text").nbytes
+
+
+def test_python_gets_texts_in_small_batches(spark):
+    docs = documents(spark, [prose(6, 2000)] * 600)
+    packing.pack(docs)
+    sizes = docs.select("text").coalesce(1).mapInArrow(
+        lambda batches: (pa.record_batch({"size": [b.nbytes]}) for b in batches), "size long").collect()
+    assert sum(s.size for s in sizes) > 6 << 20
+    assert max(s.size for s in sizes) < 3 << 20
+
+
 def test_empty_and_repeated(spark):
     docs = documents(spark, ["same", "same"])
     assert packing.pack(docs.limit(0)).count() == 0

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.components import components
 from tidemark.llm.scoring import text_words
 from tidemark.llm.tokens import slices
-from tidemark.session import Stages, cut_lineage
+from tidemark.session import Stages, cut_lineage, use_small_batches
 
 BINS, BANDS = 128, 32
 RANGES = 8  # of shingles, joined one after another
@@ -231,6 +231,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     is compared further. NULL texts and texts without words are linked with nothing. Rows that
     share an id belong together; rows without an id are kept. Other columns are not used.
     """
+    use_small_batches(docs.sparkSession)
     with Stages() as stages:
         return cut_lineage(_grouped(docs.select("doc_id", "text"), size, percent, stages), "near-duplicates")
 

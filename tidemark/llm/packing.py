@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.columns import text_blocks
 from tidemark.llm.tokens import WordTokenizer, slices
+from tidemark.session import use_small_batches
 
 LENGTH = 4096
 GROUP_BYTES = 16 << 20
+SLICE_BYTES = 1 << 20  # of text that a worker tokenizes at once
 END_ID = 2
 
 
@@ -48,7 +50,7 @@ def _tokenize(spec: str, end_id: int):
         tokenizer = WordTokenizer.shared(spec)
         end = np.array([end_id], tokenizer.dtype).tobytes()
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids = [x.tobytes() + end for x in tokenizer.encode(part.column("text"))]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("group"), part.column("doc_id"), pa.array(ids, pa.binary())], ["group", "doc_id", "ids"])
@@ -58,7 +60,7 @@ def _tokenize(spec: str, end_id: int):
 def _pack_group(length: int, width: int):
     def run(table: pa.Table) -> pa.Table:
         group = table.column("group")[0].as_py()
-        docs = [np.frombuffer(x, f"<u{width}").astype("<u4") for x in table.column("ids").to_pylist()]
+        docs = [np.frombuffer(x.as_buffer(), f"<u{width}") for x in table.column("ids")]
         keys, out, full = table.column("doc_id").to_pylist(), [], 0
         for d, ids in enumerate(docs):
             for start in range(0, len(ids) - length + 1, length):
@@ -70,7 +72,7 @@ def _pack_group(length: int, width: int):
         for d, size, at in zip(rest, sizes, first_fit_decreasing(sizes, length), strict=True):
             out.append((d, len(docs[d]) - size, size, full + at, filled.get(at, 0)))
             filled[at] = filled.get(at, 0) + size
-        pieces = [docs[d][start:start + size].tobytes() for d, start, size, _, _ in out]
+        pieces = [docs[d][start:start + size].astype("<u4").tobytes() for d, start, size, _, _ in out]
         column = lambda values: pa.array(values, pa.int64())
         return pa.table({
             "doc_id": pa.array([keys[d] for d, *_ in out], table.schema.field("doc_id").type),
@@ -92,6 +94,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, length: int = LENGT
     empty text is just the end id. ``tokenizer_file`` defaults to the word-level BPE in the
     folder that TOKENIZER_DIR names. Columns other than ``doc_id`` and ``text`` are not used.
     """
+    use_small_batches(docs.sparkSession)
     path = Path(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     spec = path.read_text(encoding="utf-8")
     width = WordTokenizer(spec).dtype.itemsize

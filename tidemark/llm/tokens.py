@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import re
 import sys
 import types
@@ -40,7 +41,8 @@ class WordTokenizer:
 
     @classmethod
     def shared(cls, spec: str) -> WordTokenizer:
-        """This worker's tokenizer for ``spec``."""
+        """This worker's tokenizer for ``spec``; it starts no threads, as Spark runs a task on every core."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         cache = worker_cache()
         if ("tokenizer", spec) not in cache:
             cache["tokenizer", spec] = cls(spec)
@@ -60,8 +62,10 @@ class WordTokenizer:
                 self._encode_apart(part)
 
     def _encode_apart(self, chunks: list[str]) -> None:
-        for chunk, e in zip(chunks, self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False), strict=True):
-            self.memo[chunk] = np.array(e.ids, self.dtype).tobytes()
+        for at in range(0, len(chunks), 1024):
+            part = chunks[at:at + 1024]
+            for chunk, e in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.memo[chunk] = np.array(e.ids, self.dtype).tobytes()
 
     def _learn(self, chunks: list[str]) -> None:
         simple = {c: (m[1].lower(), m[2]) for c in chunks if (m := SIMPLE.fullmatch(c))}
